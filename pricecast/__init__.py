@@ -14,3 +14,11 @@ The package is organised by what each part contributes to a Spark job:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python tasks (pandas UDFs, mapInPandas) carry this package's functions with them, so
+# workers need no installed copy of it.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

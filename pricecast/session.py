@@ -5,6 +5,7 @@ Library code never creates a session; it only reads settings from the one it is
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set with setCheckpointDir).
 
     Intermediate tables and checkpoints go there so that every executor can reach them.
+    Only a local-mode session without the setting gets a fresh temporary folder; on a
+    cluster the setting is required.
     """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
@@ -27,6 +30,10 @@ def shared_dir(spark: SparkSession) -> str:
         if base:
             spark.sparkContext.setCheckpointDir(base)
             base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        # One machine runs every task, so a fresh local folder is shared by all of them.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pricecast-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
