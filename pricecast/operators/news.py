@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 from pyspark.sql.window import Window
 
 from pricecast.functions.parsing import parse_timestamp, utc_day
-from pricecast.operators.sentiment import Scorer, attach_scores, score_distinct
+from pricecast.operators.sentiment import Scorer
 from pricecast.session import broadcast_if_small
 
 SCORED_COLUMNS = ["headline", "timestamp", "ticker", "sentiment_score", "sentiment_label"]
@@ -38,7 +38,7 @@ def filter_watchlist(df: DataFrame, watchlist: DataFrame) -> DataFrame:
     A semi join, so a watched ticker listed twice never duplicates a row; the watchlist
     side is broadcast after a size check.
     """
-    return df.join(broadcast_if_small(watched_tickers(watchlist)), "ticker", "left_semi")
+    return df.join(broadcast_if_small(watched_tickers(watchlist), bounded_by=watchlist), "ticker", "left_semi")
 
 
 def with_parsed_time(df: DataFrame) -> DataFrame:
@@ -49,13 +49,12 @@ def with_parsed_time(df: DataFrame) -> DataFrame:
 def score_news(feeds: DataFrame, watchlist: DataFrame, scorer: Scorer) -> DataFrame:
     """Watched headline rows with parsed times and a sentiment label and confidence.
 
-    The watchlist filter runs before scoring, and every distinct headline text among
-    the kept rows is scored once.
+    The watchlist filter runs before scoring.  How rows are scored is the scorer's
+    choice: the term list scores each row inside the scan's generated code, a model
+    scores each distinct text once.
     """
     kept = filter_watchlist(feeds.select("headline", "timestamp", "ticker"), watchlist)
-    kept = with_parsed_time(kept)
-    scored = attach_scores(kept, score_distinct(kept, scorer))
-    return scored.select(*SCORED_COLUMNS)
+    return scorer.score_rows(with_parsed_time(kept)).select(*SCORED_COLUMNS)
 
 
 def sort_headlines(scored: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricecast.session import broadcast_if_small, shared_dir
+from pricecast.session import BROADCAST_MAX_ROWS, shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 TRAIN_SHARE = 0.8
@@ -32,7 +32,9 @@ def global_position(df: DataFrame, order: list[Column | str], name: str = "posit
     counts = ranked.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    out = ranked.withColumn("_part", part).join(broadcast_if_small(offsets), "_part")
+    # one offset per partition of the saved table: its size is the partition count
+    small = ranked.rdd.getNumPartitions() <= BROADCAST_MAX_ROWS
+    out = ranked.withColumn("_part", part).join(F.broadcast(offsets) if small else offsets, "_part")
     return out.withColumn(name, F.col("_off") + local + 1).drop("_mid", "_part", "_off")
 
 

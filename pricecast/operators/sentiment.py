@@ -12,15 +12,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from pricecast.functions.text import confidence, label_of, polarity, words
-from pricecast.session import broadcast_if_small
 
-Scorer = Callable[[DataFrame], DataFrame]
 SCORE_COLUMNS = ["headline", "label", "polarity", "score"]
+TextScorer = Callable[[DataFrame], DataFrame]
+
+# Up to this many terms, the list is applied as a map literal inside each row's
+# expression (no shuffle); a longer list is matched with a join.
+MAX_INLINE_TERMS = 1_000
 
 
 def distinct_headlines(df: DataFrame) -> DataFrame:
@@ -28,48 +31,103 @@ def distinct_headlines(df: DataFrame) -> DataFrame:
     return df.where(F.col("headline").isNotNull()).select("headline").distinct()
 
 
-def term_scorer(terms: DataFrame) -> Scorer:
-    """Score headlines by counting words found in a term list of polarity 1 and -1.
+def _scored_columns(pos: Column, neg: Column) -> list[Column]:
+    pol = polarity(pos, neg)
+    return [label_of(pol).alias("label"), pol.alias("polarity"), confidence(pos, neg).alias("score")]
+
 
-    Words of each distinct headline are exploded and matched against the term list with
-    a broadcast join (the list is counted first); counts fold back per headline inside
-    the same partitions, so the only shuffle is the one that makes headlines distinct.
+class Scorer:
+    """Gives headlines a polarity (1, 0, -1) and a confidence.
+
+    ``score_texts`` scores a DataFrame of distinct ``headline`` texts into
+    ``headline, label, polarity, score``.  ``score_rows`` adds ``sentiment_label`` and
+    ``sentiment_score`` to any rows with a ``headline``; a NULL headline gets 0 and 0.0.
+    The default ``score_rows`` scores each distinct text once and joins the result back,
+    the right shape for an expensive model.  A headline carried by very many rows is a
+    skewed join key; adaptive execution splits it on the row side, while the score side
+    has one row per key.
     """
-    lexicon = terms.select(F.col("term").alias("word"), F.col("polarity").cast("int").alias("_pol")).distinct()
 
-    def score(headlines: DataFrame) -> DataFrame:
+    def score_texts(self, headlines: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def score_rows(self, df: DataFrame) -> DataFrame:
+        scores = self.score_texts(distinct_headlines(df)).select("headline", "polarity", "score")
+        joined = df.join(scores, "headline", "left")
+        return (
+            joined.withColumn("sentiment_label", F.coalesce("polarity", F.lit(0)).cast("int"))
+            .withColumn("sentiment_score", F.coalesce("score", F.lit(0.0)))
+            .drop("polarity", "score")
+        )
+
+
+class TermScorer(Scorer):
+    """Counts words found in a term list of polarity 1 (pos) and -1 (neg).
+
+    polarity = sign(pos - neg); confidence = (1 + |pos - neg|) / (2 + pos + neg).
+    A list of at most ``max_inline`` terms (counted before it is fetched) becomes a map
+    literal evaluated inside each row's generated code: no shuffle, no join, no Python.
+    A longer list is matched by exploding the words of each distinct headline against
+    the list (a join Spark may broadcast after measuring it) and counting back.
+    """
+
+    def __init__(self, terms: DataFrame, max_inline: int = MAX_INLINE_TERMS):
+        lexicon = terms.select(F.col("term").alias("word"), F.col("polarity").cast("int").alias("_pol")).distinct()
+        self._lexicon = lexicon
+        self._map = None
+        if terms.count() <= max_inline:
+            got = lexicon.collect()
+            words = [r["word"] for r in got]
+            pols = [r["_pol"] for r in got]
+            self._map = F.map_from_arrays(
+                F.lit(words).cast("array<string>"), F.lit(pols).cast("array<int>")
+            ) if words else F.create_map().cast("map<string,int>")
+
+    def _counts(self, headline: Column) -> tuple[Column, Column]:
+        ws = words(headline)
+        hits = F.transform(ws, lambda w: F.coalesce(F.try_element_at(self._map, w), F.lit(0)))
+        pos = F.size(F.filter(hits, lambda x: x == 1))
+        neg = F.size(F.filter(hits, lambda x: x == -1))
+        return pos, neg
+
+    def score_texts(self, headlines: DataFrame) -> DataFrame:
+        if self._map is not None:
+            pos, neg = self._counts(F.col("headline"))
+            return headlines.select("headline", *_scored_columns(pos, neg))
         tokens = headlines.select("headline", F.explode_outer(words("headline")).alias("word"))
-        matched = tokens.join(broadcast_if_small(lexicon), "word", "left")
-        counts = matched.groupBy("headline").agg(
-            F.count_if(F.col("_pol") == 1).alias("pos"),
-            F.count_if(F.col("_pol") == -1).alias("neg"),
+        counts = tokens.join(self._lexicon, "word", "left").groupBy("headline").agg(
+            F.count_if(F.col("_pol") == 1).alias("pos"), F.count_if(F.col("_pol") == -1).alias("neg")
         )
-        pol = polarity(F.col("pos"), F.col("neg"))
-        return counts.select(
-            "headline",
-            label_of(pol).alias("label"),
-            pol.alias("polarity"),
-            confidence(F.col("pos"), F.col("neg")).alias("score"),
+        return counts.select("headline", *_scored_columns(F.col("pos"), F.col("neg")))
+
+    def score_rows(self, df: DataFrame) -> DataFrame:
+        if self._map is None:
+            return super().score_rows(df)
+        pos, neg = self._counts(F.col("headline"))
+        known = F.col("headline").isNotNull()
+        return df.withColumn("sentiment_label", F.when(known, polarity(pos, neg)).otherwise(F.lit(0))).withColumn(
+            "sentiment_score", F.when(known, confidence(pos, neg)).otherwise(F.lit(0.0))
         )
 
-    return score
 
+class ModelScorer(Scorer):
+    """Scores distinct headline texts with a function from a DataFrame of texts to scores."""
 
-def score_distinct(df: DataFrame, scorer: Scorer) -> DataFrame:
-    """One scored row per distinct non-NULL headline of ``df``."""
-    return scorer(distinct_headlines(df))
+    def __init__(self, score_texts: TextScorer):
+        self._fn = score_texts
 
+    def score_texts(self, headlines: DataFrame) -> DataFrame:
+        return self._fn(headlines)
 
-def attach_scores(df: DataFrame, scores: DataFrame) -> DataFrame:
-    """Join scores back to every row by headline text; a NULL headline scores 0 / 0.0.
 
-    A headline carried by very many rows is a skewed join key; adaptive execution
-    splits such partitions on the row side while the score side has one row per key.
-    """
-    joined = df.join(scores.select("headline", "polarity", "score"), "headline", "left")
-    return joined.withColumn("sentiment_label", F.coalesce("polarity", F.lit(0)).cast("int")).withColumn(
-        "sentiment_score", F.coalesce("score", F.lit(0.0))
-    ).drop("polarity", "score")
+def term_scorer(terms: DataFrame) -> Scorer:
+    """The term-list scorer (see ``TermScorer``)."""
+    return TermScorer(terms)
+
+
+def score_distinct(df: DataFrame, scorer: Scorer) -> DataFrame:
+    """One scored row per distinct non-NULL headline of ``df``."""
+    return scorer.score_texts(distinct_headlines(df))
 
 
 # --- batched model adapter -------------------------------------------------------------
@@ -117,11 +175,11 @@ def classifier_scorer(
         return out.select(
             "headline",
             F.col("_r.label").alias("label"),
-            F.coalesce(mapping[F.lower("_r.label")], F.lit(0)).cast("int").alias("polarity"),
+            F.coalesce(F.try_element_at(mapping, F.lower("_r.label")), F.lit(0)).cast("int").alias("polarity"),
             F.col("_r.score").alias("score"),
         )
 
-    return score
+    return ModelScorer(score)
 
 
 def onnx_classifier_loader(model_dir: str, max_length: int = 128):

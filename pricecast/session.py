@@ -46,11 +46,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/pricecast/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it under ``max_rows``.
-
-    The count is one cheap job over a lookup table; a side that turns out larger is
-    returned unchanged and Spark plans a shuffle join for it.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bounded_by: DataFrame | None = None
+) -> DataFrame:
+    """Mark ``df`` for broadcast only when its row count is proven under ``max_rows``.
+
+    The proof is a count of ``bounded_by`` when given (a source table with at least as
+    many rows as ``df``, such as the table ``df`` was deduplicated from; counting a
+    Parquet table reads only file footers), else of ``df`` itself.  A side that may be
+    larger is returned unchanged and Spark plans a shuffle join for it.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (bounded_by if bounded_by is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
