@@ -27,9 +27,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters Java's regex class \s treats as blanks.
+BLANKS = " \t\n\x0b\f\r"
+
+
 def strip_blanks(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing blanks (spaces, tabs, line breaks)."""
+    return F.btrim(_col(c), F.lit(BLANKS))
 
 
 def parse_timestamp(c: Column | str) -> Column:
@@ -37,29 +41,32 @@ def parse_timestamp(c: Column | str) -> Column:
 
     Text without a zone is read as UTC.  Impossible dates or times (2019-02-30,
     25:00:00, a 60th second) give NULL.  The session time zone plays no part.
+
+    One regular-expression match validates the shape; every field then sits at a fixed
+    position, so the parts are cut with substrings and the local time is built in UTC
+    with the offset applied as microseconds.
     """
     text = strip_blanks(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_PATTERN, i)
-
-    has_time = part(4) != ""
-    hour = F.when(has_time, part(4).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(6).cast("decimal(16,6)")).otherwise(F.lit(0).cast("decimal(16,6)"))
-    zone = part(7)
-    offset_ok = (zone == "") | (zone == "Z") | (
-        (F.substring(zone, 2, 2).cast("int") <= 18) & (F.substring(zone, 5, 2).cast("int") <= 59)
-    )
-    tz = F.when((zone == "") | (zone == "Z"), F.lit("UTC")).otherwise(zone)
-    ok = text.rlike(TIMESTAMP_PATTERN) & (second < 60) & offset_ok
-    return F.when(
-        ok,
-        F.try_make_timestamp(
-            part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-            hour, minute, second, tz,
-        ),
-    )
+    n = F.length(text)
+
+    def num(start: int, length: int) -> Column:
+        return F.substring(text, start, length).try_cast("int")
+
+    has_time = (n >= 19) & F.substring(text, 11, 1).isin(" ", "T")
+    zulu = text.endswith("Z")
+    has_offset = (n >= 16) & F.substring(text, -6, 1).isin("+", "-")
+    zone_len = F.when(zulu, F.lit(1)).when(has_offset, F.lit(6)).otherwise(F.lit(0))
+    fraction = F.when(has_time & (n - zone_len > 19), text.substr(F.lit(20), n - zone_len - 19)).otherwise(F.lit(""))
+    second = F.when(has_time, F.concat(F.substring(text, 18, 2), fraction)).otherwise(F.lit("0")).try_cast("decimal(16,6)")
+    hour = F.when(has_time, num(12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_time, num(15, 2)).otherwise(F.lit(0))
+    off_h = F.when(has_offset, num(-5, 2)).otherwise(F.lit(0))
+    off_m = F.when(has_offset, num(-2, 2)).otherwise(F.lit(0))
+    sign = F.when(F.substring(text, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    ok = text.rlike(TIMESTAMP_PATTERN) & (second < 60) & (off_h <= 18) & (off_m <= 59)
+    local = F.try_make_timestamp(num(1, 4), num(6, 2), num(9, 2), hour, minute, second, F.lit("UTC"))
+    offset_micros = (sign * (off_h * 60 + off_m)).cast("long") * F.lit(60_000_000).cast("long")
+    return F.when(ok, F.timestamp_micros(F.unix_micros(local) - offset_micros))
 
 
 def utc_day(ts: Column | str) -> Column:
