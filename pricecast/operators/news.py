@@ -92,13 +92,15 @@ def _sorted_items() -> F.Column:
     return F.array_sort(F.collect_list(F.struct("timestamp", "headline", "polarity", "score")))
 
 
-def day_items(scored: DataFrame, slots: int | None = None) -> DataFrame:
+def day_items(scored: DataFrame, slots: int | None = None, counts: bool = True) -> DataFrame:
     """Per ticker and UTC day: the day's headline count and its items in time order.
 
     With ``slots`` set, only the oldest ``slots`` items are kept.  Only those can reach
     an example, so the rest are cut with a row-number limit that Spark applies map-side
     before the shuffle: a day with a huge number of headlines sends at most ``slots``
-    rows per map task.  The count stays a plain partial aggregate, also skew-proof.
+    rows per map task.  The count stays a plain partial aggregate, also skew-proof; with
+    ``counts=False`` it is left out (``n_headlines`` is NULL) and the scored rows are
+    read once.
     """
     items = _dated_items(scored)
     if slots is None:
@@ -114,8 +116,10 @@ def day_items(scored: DataFrame, slots: int | None = None) -> DataFrame:
         .groupBy("ticker", "day")
         .agg(_sorted_items().alias("items"))
     )
-    counts = items.groupBy("ticker", "day").agg(F.count(F.lit(1)).cast("int").alias("n_headlines"))
-    return first.join(counts, ["ticker", "day"]).select("ticker", "day", "n_headlines", "items")
+    if not counts:
+        return first.select("ticker", "day", F.lit(None).cast("int").alias("n_headlines"), "items")
+    per_day = items.groupBy("ticker", "day").agg(F.count(F.lit(1)).cast("int").alias("n_headlines"))
+    return first.join(per_day, ["ticker", "day"]).select("ticker", "day", "n_headlines", "items")
 
 
 def daily_news(scored: DataFrame) -> DataFrame:

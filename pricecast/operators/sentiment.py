@@ -9,6 +9,7 @@ texts) to one with ``headline, label, polarity, score``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -21,9 +22,9 @@ from pricecast.functions.text import confidence, label_of, polarity, words
 SCORE_COLUMNS = ["headline", "label", "polarity", "score"]
 TextScorer = Callable[[DataFrame], DataFrame]
 
-# Up to this many terms, the list is applied as a map literal inside each row's
-# expression (no shuffle); a longer list is matched with a join.
-MAX_INLINE_TERMS = 1_000
+# Up to this many terms, the list is compiled into the row expression (no shuffle);
+# a longer list is matched with a join.
+MAX_INLINE_TERMS = 200
 
 
 def distinct_headlines(df: DataFrame) -> DataFrame:
@@ -65,33 +66,36 @@ class TermScorer(Scorer):
     """Counts words found in a term list of polarity 1 (pos) and -1 (neg).
 
     polarity = sign(pos - neg); confidence = (1 + |pos - neg|) / (2 + pos + neg).
-    A list of at most ``max_inline`` terms (counted before it is fetched) becomes a map
-    literal evaluated inside each row's generated code: no shuffle, no join, no Python.
-    A longer list is matched by exploding the words of each distinct headline against
-    the list (a join Spark may broadcast after measuring it) and counting back.
+
+    A list of at most ``max_inline`` terms (counted before it is fetched) is compiled
+    into two regular expressions, one per polarity, that match a whole word (a maximal
+    run of letters) equal to one of the terms; ``regexp_count`` then counts matches in
+    the lower-cased headline inside each row's generated code: no shuffle, no join, no
+    Python.  Only terms made of letters can equal a word, so only those are kept.  A
+    longer list is matched by exploding the words of each distinct headline against the
+    list (a join Spark may broadcast after measuring it) and counting back.
     """
 
     def __init__(self, terms: DataFrame, max_inline: int = MAX_INLINE_TERMS):
-        lexicon = terms.select(F.col("term").alias("word"), F.col("polarity").cast("int").alias("_pol")).distinct()
-        self._lexicon = lexicon
-        self._map = None
+        self._lexicon = terms.select(
+            F.col("term").alias("word"), F.col("polarity").cast("int").alias("_pol")
+        ).distinct()
+        self._patterns = None
         if terms.count() <= max_inline:
-            got = lexicon.collect()
-            words = [r["word"] for r in got]
-            pols = [r["_pol"] for r in got]
-            self._map = F.map_from_arrays(
-                F.lit(words).cast("array<string>"), F.lit(pols).cast("array<int>")
-            ) if words else F.create_map().cast("map<string,int>")
+            got = self._lexicon.collect()
+            self._patterns = {p: _word_pattern([r["word"] for r in got if r["_pol"] == p]) for p in (1, -1)}
 
     def _counts(self, headline: Column) -> tuple[Column, Column]:
-        ws = words(headline)
-        hits = F.transform(ws, lambda w: F.coalesce(F.try_element_at(self._map, w), F.lit(0)))
-        pos = F.size(F.filter(hits, lambda x: x == 1))
-        neg = F.size(F.filter(hits, lambda x: x == -1))
-        return pos, neg
+        low = F.lower(headline)
+
+        def count(p: int) -> Column:
+            pattern = self._patterns[p]
+            return F.regexp_count(low, F.lit(pattern)) if pattern else F.lit(0)
+
+        return count(1), count(-1)
 
     def score_texts(self, headlines: DataFrame) -> DataFrame:
-        if self._map is not None:
+        if self._patterns is not None:
             pos, neg = self._counts(F.col("headline"))
             return headlines.select("headline", *_scored_columns(pos, neg))
         tokens = headlines.select("headline", F.explode_outer(words("headline")).alias("word"))
@@ -101,7 +105,7 @@ class TermScorer(Scorer):
         return counts.select("headline", *_scored_columns(F.col("pos"), F.col("neg")))
 
     def score_rows(self, df: DataFrame) -> DataFrame:
-        if self._map is None:
+        if self._patterns is None:
             return super().score_rows(df)
         pos, neg = self._counts(F.col("headline"))
         known = F.col("headline").isNotNull()
@@ -110,6 +114,14 @@ class TermScorer(Scorer):
         )
 
 
+def _word_pattern(terms: list[str]) -> str | None:
+    """A Java regex matching a whole word equal to one of ``terms`` (None when there are none)."""
+    kept = sorted({t for t in terms if t and t.isalpha()}, key=len, reverse=True)
+    if not kept:
+        return None
+    return r"(?<!\p{L})(?:" + "|".join(re.escape(t) for t in kept) + r")(?!\p{L})"
+
+
 class ModelScorer(Scorer):
     """Scores distinct headline texts with a function from a DataFrame of texts to scores."""
 
@@ -225,8 +237,6 @@ def term_list_classifier(terms: DataFrame, max_terms: int = 100_000) -> Scorer:
     ``max_terms``) ships to workers like model weights would, and the batched UDF path
     runs unchanged.
     """
-    import re
-
     got = terms.select("term", "polarity").limit(max_terms + 1).collect()
     if len(got) > max_terms:
         raise ValueError("term list too large to ship as a classifier")

@@ -36,7 +36,7 @@ def windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    day_news = news.day_items(scored_news(spark, data_dir), news.NEWS_SLOTS)
+    day_news = news.day_items(scored_news(spark, data_dir), news.NEWS_SLOTS, counts=False)
     return ex.training_examples(windows(spark, data_dir), day_news)
 
 

@@ -27,7 +27,7 @@ def _build(spark: SparkSession, data_dir: str, work_dir: str, stage: str) -> Dat
         return inputs.windows(spark, data_dir)
     scored = read_committed(spark, f"{work_dir}/scored_news")
     windows = read_committed(spark, f"{work_dir}/price_windows")
-    return ex.training_examples(windows, news.day_items(scored, news.NEWS_SLOTS))
+    return ex.training_examples(windows, news.day_items(scored, news.NEWS_SLOTS, counts=False))
 
 
 def run_stages(

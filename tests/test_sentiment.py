@@ -70,3 +70,17 @@ def test_watchlist_match_is_exact(spark):
     rows = spark.createDataFrame([("ZQHT",), ("zqht",), ("ZQHT ",), (None,)], "ticker string")
     watch = spark.createDataFrame([("ZQHT",), ("ZQHT",)], "ticker string")
     assert [r.ticker for r in filter_watchlist(rows, watch).collect()] == ["ZQHT"]
+
+
+def test_inline_and_join_matching_agree(spark):
+    from pricecast.operators.sentiment import TermScorer
+
+    # made-up headlines with odd spacing, case, digits and non-ASCII letters
+    heads = ["Beats beats BEATS", "upbeats beats-up", "surges2misses", "Ærø beats ærø plunges", "",
+             None, "misses\tmisses  surges", "beat", "ünbeats beats"]
+    terms = spark.createDataFrame(TERMS + [("ærø", 1), ("up", -1), ("3d", 1)], "term string, polarity int")
+    df = spark.createDataFrame([(h,) for h in heads], "headline string")
+    cols = ["headline", "sentiment_label", "sentiment_score"]
+    inline = sorted(map(tuple, TermScorer(terms).score_rows(df).select(*cols).fillna("~").collect()))
+    joined = sorted(map(tuple, TermScorer(terms, max_inline=0).score_rows(df).select(*cols).fillna("~").collect()))
+    assert inline == joined
