@@ -36,37 +36,25 @@ def strip_blanks(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(BLANKS))
 
 
+# After the shape check, one strict parse with optional sections reads every accepted
+# form; text without a zone gets "Z" appended so that it reads as UTC.
+TIMESTAMP_FORMAT = "yyyy-MM-dd[[ ]['T']HH:mm:ss[.SSSSSSSSS]]XXX"
+
+
 def parse_timestamp(c: Column | str) -> Column:
     """Parse a publication time text into an instant; NULL when the text is not accepted.
 
     Text without a zone is read as UTC.  Impossible dates or times (2019-02-30,
-    25:00:00, a 60th second) give NULL.  The session time zone plays no part.
+    25:00:00, a 60th second) give NULL, as do offsets beyond +-18:00.  Fractions of a
+    second are kept to the microsecond.  The session time zone plays no part.
 
-    One regular-expression match validates the shape; every field then sits at a fixed
-    position, so the parts are cut with substrings and the local time is built in UTC
-    with the offset applied as microseconds.
+    The expression stays small (one regex match, one datetime parse) because Spark
+    may copy it into pushed-down filters; a large one would leave generated code.
     """
     text = strip_blanks(c)
-    n = F.length(text)
-
-    def num(start: int, length: int) -> Column:
-        return F.substring(text, start, length).try_cast("int")
-
-    has_time = (n >= 19) & F.substring(text, 11, 1).isin(" ", "T")
-    zulu = text.endswith("Z")
-    has_offset = (n >= 16) & F.substring(text, -6, 1).isin("+", "-")
-    zone_len = F.when(zulu, F.lit(1)).when(has_offset, F.lit(6)).otherwise(F.lit(0))
-    fraction = F.when(has_time & (n - zone_len > 19), text.substr(F.lit(20), n - zone_len - 19)).otherwise(F.lit(""))
-    second = F.when(has_time, F.concat(F.substring(text, 18, 2), fraction)).otherwise(F.lit("0")).try_cast("decimal(16,6)")
-    hour = F.when(has_time, num(12, 2)).otherwise(F.lit(0))
-    minute = F.when(has_time, num(15, 2)).otherwise(F.lit(0))
-    off_h = F.when(has_offset, num(-5, 2)).otherwise(F.lit(0))
-    off_m = F.when(has_offset, num(-2, 2)).otherwise(F.lit(0))
-    sign = F.when(F.substring(text, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    ok = text.rlike(TIMESTAMP_PATTERN) & (second < 60) & (off_h <= 18) & (off_m <= 59)
-    local = F.try_make_timestamp(num(1, 4), num(6, 2), num(9, 2), hour, minute, second, F.lit("UTC"))
-    offset_micros = (sign * (off_h * 60 + off_m)).cast("long") * F.lit(60_000_000).cast("long")
-    return F.when(ok, F.timestamp_micros(F.unix_micros(local) - offset_micros))
+    zoned = text.endswith("Z") | ((F.length(text) >= 16) & F.substring(text, -6, 1).isin("+", "-"))
+    canonical = F.when(zoned, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(canonical, F.lit(TIMESTAMP_FORMAT)))
 
 
 def utc_day(ts: Column | str) -> Column:

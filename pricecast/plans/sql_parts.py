@@ -31,7 +31,7 @@ stamps AS (
            try_strptime(m.y || '-' || m.mo || '-' || m.d, '%Y-%m-%d') AS base,
            coalesce(TRY_CAST(NULLIF(m.h, '') AS INTEGER), 0) AS hh,
            coalesce(TRY_CAST(NULLIF(m.mi, '') AS INTEGER), 0) AS mi,
-           coalesce(TRY_CAST(NULLIF(m.s, '') AS DOUBLE), 0) AS ss,
+           coalesce(TRY_CAST(NULLIF(substr(m.s, 1, 9), '') AS DOUBLE), 0) AS ss,
            CASE WHEN m.z IN ('', 'Z') THEN 0 ELSE TRY_CAST(substr(m.z, 2, 2) AS INTEGER) END AS oh,
            CASE WHEN m.z IN ('', 'Z') THEN 0 ELSE TRY_CAST(substr(m.z, 5, 2) AS INTEGER) END AS om,
            CASE WHEN substr(m.z, 1, 1) = '-' THEN -1 ELSE 1 END AS osign
