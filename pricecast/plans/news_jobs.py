@@ -136,6 +136,14 @@ def daily_news_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.daily_news(inputs.scored_news(spark, data_dir))
 
 
+# Rows tied on (time, headline) carry equal scores, so the lists are fixed.
+DAILY_NEWS_LISTS_SQL = SCORED + """
+SELECT ticker, day, CAST(count(*) AS INTEGER) AS n_headlines,
+       list(sentiment_label ORDER BY "timestamp", headline NULLS FIRST) AS polarities,
+       list(sentiment_score ORDER BY "timestamp", headline NULLS FIRST) AS scores
+FROM scored WHERE "timestamp" IS NOT NULL GROUP BY ticker, day"""
+
+
 # --- validation ------------------------------------------------------------------------
 
 HEADLINE_REASONS = ["null_ticker", "null_headline", "bad_timestamp", "odd_ticker"]
