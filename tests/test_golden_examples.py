@@ -1,4 +1,4 @@
-"""A hand-checked series: one ticker, weekdays only, with news around window ends."""
+"""A hand-checked series: one made-up ticker, weekdays only, with made-up news around window ends."""
 
 import datetime as dt
 

@@ -20,6 +20,7 @@ def _scores(spark, terms, headlines):
 
 
 def test_term_counts_give_label_and_confidence(spark, terms):
+    # made-up headlines for the test
     got = _scores(spark, terms, [
         "Shares SURGES and beats, then plunges",
         "ABC misses; plunges!!",
@@ -45,6 +46,7 @@ def test_case_never_changes_the_result(spark, terms):
 
 
 def test_scoring_keeps_rows_and_handles_null_headlines(spark, terms):
+    # made-up feed rows for the test
     feeds = spark.createDataFrame(
         [
             ("ABC beats", "2019-05-14 09:32:00-04:00", "ABC"),
