@@ -1,7 +1,8 @@
 """A maintained daily-high table, upserted batch by batch.
 
 Each row keeps the set of file names that delivered the key, so merging a batch twice,
-or batches in any order or grouping, gives the same table.
+or batches in any order or grouping, gives the same table.  The table is bucketed by
+ticker, and a batch rewrites only the buckets of the tickers it carries.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.sources.prices import dated_highs
-from pricecast.sources.tables import is_committed, read_committed, write_committed
+from pricecast.sources.tables import DEFAULT_BUCKETS, read_buckets, touched_buckets, write_buckets
 
 STATE_COLUMNS = ["ticker", "date", "high", "files"]
 
@@ -34,12 +35,23 @@ def merge_daily_highs(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
 
 
-def upsert_daily_highs(table_path: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the committed table at ``table_path`` and commit the new version."""
+def upsert_daily_highs(table_path: str, batch: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> list[str]:
+    """Merge ``batch`` into the bucketed table at ``table_path``; returns the tickers it touched.
+
+    Only the buckets holding the batch's tickers are read, merged and rewritten.
+    """
     spark = batch.sparkSession
-    current = read_committed(spark, table_path) if is_committed(spark, table_path) else None
-    write_committed(merge_daily_highs(current, batch), table_path)
-    return read_committed(spark, table_path)
+    incoming = batch_daily_highs(batch)
+    buckets = touched_buckets(incoming.select("ticker").distinct(), ["ticker"], n_buckets)
+    current = read_buckets(spark, table_path, buckets)
+    merged = merge_daily_highs(current, batch) if current is not None else incoming
+    write_buckets(merged, table_path, buckets, ["ticker"], n_buckets)
+    return buckets
+
+
+def read_daily_highs(spark, table_path: str) -> DataFrame:
+    """The whole maintained table as (ticker, date, high, files)."""
+    return read_buckets(spark, table_path)
 
 
 def as_report(state: DataFrame) -> DataFrame:

@@ -275,10 +275,12 @@ def merge_daily_highs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the price rows into a maintained (ticker, date) daily-high table.
 
     The whole of ``price_history`` arrives here as one batch into a new table under the
-    shared folder; ``pricecast.operators.daily`` merges any number of later batches.
+    shared folder; ``pricecast.operators.daily`` merges any number of later batches,
+    each rewriting only the ticker buckets it touches.
     """
     table = scratch_path(spark, "daily-highs")
-    return daily.as_report(daily.upsert_daily_highs(table, inputs.prices(spark, data_dir)))
+    daily.upsert_daily_highs(table, inputs.prices(spark, data_dir))
+    return daily.as_report(daily.read_daily_highs(spark, table))
 
 
 MERGE_DAILY_HIGHS_SQL = PRICES_WITH + """

@@ -77,3 +77,57 @@ def read_all_keys(spark: SparkSession, path: str, schema=None) -> DataFrame | No
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(*[f"{path}/{a}" for a in attempts.values()])
+
+
+# --- bucketed tables -----------------------------------------------------------------
+#
+# A maintained table that is upserted batch by batch is split into buckets by a hash of
+# its key.  A batch rewrites only the buckets it touches: one Spark write of those
+# buckets into a fresh ``attempt=<id>`` folder (partitioned by bucket), then one commit
+# record per bucket.  Readers take, for every bucket, the rows of its newest committed
+# attempt, so an upsert costs the size of the touched buckets, not of the table.
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(cols: list[str], n_buckets: int = DEFAULT_BUCKETS) -> F.Column:
+    """The bucket (0 .. n_buckets-1) of a row's key."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n_buckets)).cast("int")
+
+
+def touched_buckets(keys: DataFrame, cols: list[str], n_buckets: int = DEFAULT_BUCKETS) -> list[int]:
+    """Buckets holding any of the given keys (at most ``n_buckets`` numbers)."""
+    return sorted(r[0] for r in keys.select(bucket_of(cols, n_buckets)).distinct().collect())
+
+
+def write_buckets(df: DataFrame, path: str, buckets: list[int], cols: list[str], n_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace the listed buckets of the table at ``path`` with the rows of ``df``.
+
+    ``df`` must hold every row those buckets should contain after the write; a listed
+    bucket without rows in ``df`` becomes empty.
+    """
+    spark = df.sparkSession
+    attempt = f"a{uuid.uuid4().hex}"
+    # one task per bucket, so each rewritten bucket is one file
+    out = df.withColumn(BUCKET, bucket_of(cols, n_buckets)).repartition(BUCKET)
+    out.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{path}/attempt={attempt}")
+    seq = time.time_ns()
+    records = [(f"bucket-{b}", attempt, seq) for b in buckets]
+    if records:
+        spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{path}/_commits")
+
+
+def read_buckets(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame | None:
+    """The newest committed rows of every bucket (or of the listed ones), None if empty."""
+    attempts = latest_attempts(spark, path)
+    pairs = [(a, int(k.split("-", 1)[1])) for k, a in attempts.items() if k.startswith("bucket-")]
+    if buckets is not None:
+        wanted = set(buckets)
+        pairs = [p for p in pairs if p[1] in wanted]
+    if not pairs:
+        return None
+    # one row per bucket at most, so the lookup is bounded by the bucket count
+    current = F.broadcast(spark.createDataFrame(pairs, f"attempt string, {BUCKET} int"))
+    rows = spark.read.option("basePath", path).parquet(*sorted({f"{path}/attempt={a}" for a, _ in pairs}))
+    return rows.join(current, ["attempt", BUCKET], "left_semi").drop("attempt", BUCKET)

@@ -11,7 +11,8 @@ from pricecast.operators.sentiment import term_scorer
 from pricecast.session import scratch_path
 from pricecast.sources import load
 from pricecast.sources.feeds import FEEDS
-from pricecast.sources.tables import is_committed, read_all_keys, read_committed, write_committed
+from pricecast.sources.prices import dated_highs
+from pricecast.sources.tables import read_all_keys, read_buckets, touched_buckets, write_buckets, write_committed
 from pricecast.streaming.sources import stream_feeds, stream_table
 
 
@@ -45,7 +46,7 @@ def headline_count_stream(feeds: DataFrame, out_path: str, checkpoint: str, avai
 
     The running counts live in Spark's state store with no watermark, so a row is never
     dropped however late it arrives.  Each micro-batch upserts the ticker-days it
-    touched into a new committed version of the table.
+    touched, rewriting only the ticker buckets that hold them.
     """
     rows = feeds.where(F.col("ticker").isNotNull()).withColumn("_ts", parse_timestamp("timestamp"))
     counts = (
@@ -60,10 +61,16 @@ def headline_count_stream(feeds: DataFrame, out_path: str, checkpoint: str, avai
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if is_committed(spark, out_path):
-            kept = read_committed(spark, out_path).join(batch.select("ticker", "day"), ["ticker", "day"], "left_anti")
-            batch = kept.unionByName(batch)
-        write_committed(batch, out_path)
+        batch = batch.persist()
+        buckets = touched_buckets(batch.select("ticker"), ["ticker"])
+        current = read_buckets(spark, out_path, buckets)
+        if current is not None:
+            kept = current.join(batch.select("ticker", "day"), ["ticker", "day"], "left_anti")
+            rows = kept.unionByName(batch)
+        else:
+            rows = batch
+        write_buckets(rows, out_path, buckets, ["ticker"])
+        batch.unpersist()
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(each), checkpoint, available_now)
 
@@ -74,19 +81,24 @@ def price_window_stream(prices: DataFrame, daily_path: str, windows_path: str, c
     Each micro-batch is merged into the daily-high table (idempotent upsert), then the
     windows of every ticker the batch touched are rebuilt from that table and replace
     the ticker's earlier windows.  A restated or late row therefore reaches every
-    window whose days or target it changes.
+    window whose days or target it changes.  Both tables are bucketed by ticker, and a
+    batch reads and rewrites only the buckets of its tickers.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state = daily.upsert_daily_highs(daily_path, batch)
-        touched = batch.select(F.substring_index("file_name", ".", 1).alias("ticker")).distinct()
-        highs = state.join(touched, "ticker", "left_semi").select("ticker", "date", "high").repartition("ticker")
-        rebuilt = series.label_windows(series.forward_windows(series.fill_calendar_gaps(highs)))
-        if is_committed(spark, windows_path):
-            kept = read_committed(spark, windows_path).join(touched, "ticker", "left_anti")
-            rebuilt = kept.unionByName(rebuilt)
-        write_committed(rebuilt, windows_path)
+        batch = batch.persist()
+        buckets = daily.upsert_daily_highs(daily_path, batch)
+        touched = dated_highs(batch).select("ticker").distinct()
+        state = read_buckets(spark, daily_path, buckets)
+        if state is not None:
+            highs = state.join(touched, "ticker", "left_semi").select("ticker", "date", "high").repartition("ticker")
+            rebuilt = series.label_windows(series.forward_windows(series.fill_calendar_gaps(highs)))
+            current = read_buckets(spark, windows_path, buckets)
+            if current is not None:
+                rebuilt = current.join(touched, "ticker", "left_anti").unionByName(rebuilt)
+            write_buckets(rebuilt, windows_path, buckets, ["ticker"])
+        batch.unpersist()
 
     return _run(prices.writeStream.foreachBatch(each), checkpoint, available_now)
 
@@ -124,7 +136,7 @@ def stream_daily_news_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-ticker daily headline counts kept current while both feeds stream in."""
     work = scratch_path(spark, "stream-counts")
     headline_count_stream(stream_feeds(spark, _feed_paths(data_dir)), f"{work}/table", f"{work}/checkpoint")
-    return read_committed(spark, f"{work}/table")
+    return read_buckets(spark, f"{work}/table")
 
 
 def stream_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,4 +144,4 @@ def stream_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "stream-windows")
     prices = stream_table(spark, table_glob(data_dir, "price_history"))
     price_window_stream(prices, f"{work}/daily", f"{work}/windows", f"{work}/checkpoint")
-    return read_committed(spark, f"{work}/windows")
+    return read_buckets(spark, f"{work}/windows")

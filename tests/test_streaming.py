@@ -8,7 +8,7 @@ from pricecast.operators.sentiment import term_scorer
 from pricecast.plans.news_jobs import headline_counts
 from pricecast.sources import load
 from pricecast.sources.feeds import load_feeds
-from pricecast.sources.tables import read_all_keys, read_committed
+from pricecast.sources.tables import read_all_keys, read_buckets
 from pricecast.streaming.jobs import headline_count_stream, score_headline_stream
 from pricecast.streaming.sources import stream_feeds
 
@@ -52,5 +52,5 @@ def test_count_stream_equals_the_batch_counts(spark, scratch, data_root):
     headline_count_stream(_feeds_from(spark, src, "p0/*.parquet"), out, ck)
     headline_count_stream(_feeds_from(spark, src, "p*/*.parquet"), out, ck)
     want = headline_counts(load_feeds(spark, data))
-    got = read_committed(spark, out)
+    got = read_buckets(spark, out)
     assert Counter(got.collect()) == Counter(want.select(*got.columns).collect())

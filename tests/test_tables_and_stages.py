@@ -40,3 +40,38 @@ def test_resume_skips_complete_stages_and_redoes_partial_ones(spark, scratch, da
     stages.run_stages(spark, data, fresh)
     cols = ["ticker", "start_date", "target_price_7d", "stock_var"]
     assert sorted(once.select(*cols).collect()) == sorted(stages.examples_table(spark, fresh).select(*cols).collect())
+
+
+def test_bucketed_upserts_rewrite_only_touched_buckets(spark, scratch):
+    from pricecast.sources.tables import read_buckets, touched_buckets, write_buckets
+
+    path = f"{scratch}/b"
+    rows = spark.createDataFrame([(f"T{i}", i) for i in range(40)], "ticker string, v int")
+    write_buckets(rows, path, touched_buckets(rows, ["ticker"], 8), ["ticker"], 8)
+    assert read_buckets(spark, path).count() == 40
+    # replace T1's row and drop T2's: only their buckets are rewritten
+    touched = spark.createDataFrame([("T1",), ("T2",)], "ticker string")
+    buckets = touched_buckets(touched, ["ticker"], 8)
+    kept = read_buckets(spark, path, buckets).join(touched, "ticker", "left_anti")
+    write_buckets(kept.unionByName(spark.createDataFrame([("T1", 100)], "ticker string, v int")), path, buckets, ["ticker"], 8)
+    got = dict(read_buckets(spark, path).select("ticker", "v").collect())
+    assert len(got) == 39 and got["T1"] == 100 and "T2" not in got and got["T3"] == 3
+
+
+def test_daily_high_upserts_are_order_free_and_idempotent(spark, scratch):
+    from pricecast.operators import daily
+
+    # made-up price rows for the test, including a restatement, a NaN and a bad date
+    rows = [("A.csv", "2024-01-01", 10.0), ("A.B.csv", "2024-01-01", 11.0), ("A.csv", "2024-01-02", float("nan")),
+            ("B.csv", "2024-01-01", 5.0), ("A.csv", "2024-01-01", 9.0), ("B.csv", "2024-02-30", 1.0)]
+    schema = "file_name string, date string, high double"
+    batches = [spark.createDataFrame(rows[:3], schema), spark.createDataFrame(rows[3:], schema)]
+    results = []
+    for order in ([0, 1], [1, 0], [0, 1, 1, 0]):
+        path = f"{scratch}/d{len(results)}"
+        for i in order:
+            daily.upsert_daily_highs(path, batches[i], n_buckets=4)
+        results.append(sorted(tuple(r) for r in daily.as_report(daily.read_daily_highs(spark, path)).collect()))
+    assert results[0] == results[1] == results[2]
+    import datetime as dt
+    assert results[0] == [("A", dt.date(2024, 1, 1), 11.0, 2), ("A", dt.date(2024, 1, 2), None, 1), ("B", dt.date(2024, 1, 1), 5.0, 1)]
