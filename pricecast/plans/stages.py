@@ -55,9 +55,17 @@ def examples_table(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def run_pipeline(spark: SparkSession, data_dir: str, work_dir: str, seed: int = model_jobs.SEED) -> DataFrame:
-    """All four stages on the tables of ``data_dir``; returns the fit's one-row summary."""
+    """All four stages on the tables of ``data_dir``; returns the fit's one-row summary.
+
+    The fit's training-loss log and test predictions are kept as tables beside the
+    stage tables.
+    """
     run_stages(spark, data_dir, work_dir, resume=False)
-    return model_jobs.fit(ex.feature_vectors(examples_table(spark, work_dir)), seed).summary
+    result = model_jobs.fit(ex.feature_vectors(examples_table(spark, work_dir)), seed)
+    log = spark.createDataFrame(result.loss_log, "round int, shard int, step int, loss double")
+    write_committed(log, f"{work_dir}/training_loss")
+    write_committed(result.predictions, f"{work_dir}/predictions")
+    return result.summary
 
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
