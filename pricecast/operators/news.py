@@ -75,8 +75,9 @@ def _dated_items(scored: DataFrame) -> DataFrame:
         utc_day("timestamp").alias("day"),
         "timestamp",
         "headline",
-        F.col("sentiment_label").alias("polarity"),
-        F.col("sentiment_score").alias("score"),
+        F.col("sentiment_label").cast("int").alias("polarity"),
+        # scores read back from a table written elsewhere may arrive as text
+        F.col("sentiment_score").try_cast("double").alias("score"),
     )
 
 

@@ -9,41 +9,62 @@ one: complete ones are kept, the others are built again from their inputs.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricecast.operators import examples as ex
-from pricecast.operators import news
+from pricecast.operators import news, series
+from pricecast.operators.sentiment import term_scorer
 from pricecast.plans import inputs, model_jobs
+from pricecast.sources import load
 from pricecast.session import scratch_path
 from pricecast.sources.tables import is_committed, read_committed, write_committed
 
 STAGES = ("scored_news", "price_windows", "examples")
 
 
-def _build(spark: SparkSession, data_dir: str, work_dir: str, stage: str) -> DataFrame:
+@dataclass
+class Inputs:
+    """The raw inputs of a run: stacked feeds, price rows, watchlist and term list."""
+
+    feeds: DataFrame
+    prices: DataFrame
+    watchlist: DataFrame
+    terms: DataFrame
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, data_dir: str) -> "Inputs":
+        return cls(inputs.feeds(spark, data_dir), inputs.prices(spark, data_dir),
+                   inputs.watchlist(spark, data_dir), load(spark, data_dir, "sentiment_terms"))
+
+
+def _build(spark: SparkSession, raw: Inputs, work_dir: str, stage: str) -> DataFrame:
     if stage == "scored_news":
-        return inputs.scored_news(spark, data_dir)
+        return news.score_news(raw.feeds, raw.watchlist, term_scorer(raw.terms))
     if stage == "price_windows":
-        return inputs.windows(spark, data_dir)
+        return series.price_windows(raw.prices)
     scored = read_committed(spark, f"{work_dir}/scored_news")
     windows = read_committed(spark, f"{work_dir}/price_windows")
     return ex.training_examples(windows, news.day_items(scored, news.NEWS_SLOTS, counts=False))
 
 
 def run_stages(
-    spark: SparkSession, data_dir: str, work_dir: str, resume: bool = True, stop_after: str | None = None
+    spark: SparkSession, data: str | Inputs, work_dir: str, resume: bool = True, stop_after: str | None = None
 ) -> list[str]:
     """Run the table-producing stages in order; returns the stages that ran.
 
     With ``resume``, a stage whose table already has a committed version is skipped.
     Without it, every stage writes a new version that replaces the earlier one.
-    ``stop_after`` ends the run after the named stage.
+    ``stop_after`` ends the run after the named stage.  ``data`` is a folder of tables
+    or the raw inputs themselves.
     """
+    raw = Inputs.from_folder(spark, data) if isinstance(data, str) else data
     ran = []
     for stage in STAGES:
         path = f"{work_dir}/{stage}"
         if not (resume and is_committed(spark, path)):
-            write_committed(_build(spark, data_dir, work_dir, stage), path)
+            write_committed(_build(spark, raw, work_dir, stage), path)
             ran.append(stage)
         if stage == stop_after:
             break
@@ -54,13 +75,13 @@ def examples_table(spark: SparkSession, work_dir: str) -> DataFrame:
     return read_committed(spark, f"{work_dir}/examples")
 
 
-def run_pipeline(spark: SparkSession, data_dir: str, work_dir: str, seed: int = model_jobs.SEED) -> DataFrame:
+def run_pipeline(spark: SparkSession, data: str | Inputs, work_dir: str, seed: int = model_jobs.SEED) -> DataFrame:
     """All four stages on the tables of ``data_dir``; returns the fit's one-row summary.
 
     The fit's training-loss log and test predictions are kept as tables beside the
     stage tables.
     """
-    run_stages(spark, data_dir, work_dir, resume=False)
+    run_stages(spark, data, work_dir, resume=False)
     result = model_jobs.fit(ex.feature_vectors(examples_table(spark, work_dir)), seed)
     log = spark.createDataFrame(result.loss_log, "round int, shard int, step int, loss double")
     write_committed(log, f"{work_dir}/training_loss")
@@ -68,6 +89,28 @@ def run_pipeline(spark: SparkSession, data_dir: str, work_dir: str, seed: int =
     return result.summary
 
 
+def run_csv_pipeline(
+    spark: SparkSession,
+    news_paths: list[str],
+    price_paths: list[str],
+    tickers: list[str],
+    terms: DataFrame,
+    work_dir: str,
+    seed: int = model_jobs.SEED,
+) -> DataFrame:
+    """The full run from raw CSV exports: headline feeds, price files and a ticker list.
+
+    Every feed file is one feed; price files may be any number, one per series.
+    """
+    from pricecast.sources.feeds import read_news_csv, union_feeds
+    from pricecast.sources.prices import read_prices_csv
+
+    feeds = union_feeds({f"feed{i}": read_news_csv(spark, p) for i, p in enumerate(news_paths)})
+    watch = spark.createDataFrame([(t,) for t in tickers], "ticker string")
+    raw = Inputs(feeds, read_prices_csv(spark, price_paths), watch, terms)
+    return run_pipeline(spark, raw, work_dir, seed)
+
+
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score headlines, build windows and examples as tables, then fit and report metrics."""
     return run_pipeline(spark, data_dir, scratch_path(spark, "stages"))

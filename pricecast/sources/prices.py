@@ -52,3 +52,12 @@ def dated_highs(prices: DataFrame) -> DataFrame:
         )
         .where(F.col("date").isNotNull())
     )
+
+
+def union_series(*frames: DataFrame) -> DataFrame:
+    """Stack separately built price frames by column name (a file scan over many paths
+    does this in one read)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
