@@ -26,7 +26,14 @@ DEFAULT_SEED = 42
 def global_position(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
     """Add ``name`` = 1..n in the given order.  Rows tied in ``order`` take any of their places."""
     shared_dir(df.sparkSession)
-    ranked = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    # The last sort key tells apart rows equal in ``order`` (even exact copies), so the
+    # range partitioner can split a large group of them over several partitions.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    ranked = (
+        tied.orderBy(*order, "_tie").drop("_tie")
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
     part = F.shiftrightunsigned("_mid", _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = ranked.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

@@ -1,9 +1,10 @@
 """Per-ticker calendar series of daily highs and their forward windows.
 
-Layout: the price rows are shuffled once, by ticker.  Every later step (reducing to one
-high per day, filling calendar gaps, forward windows, lead targets) is planned inside
-those partitions, so a series is never shuffled again.  A ticker's series is bounded by
-its calendar span, whatever the number of files or repeated rows feeding it.
+Layout: price rows are first reduced to one high per ticker and day (map-side partial
+aggregation, then a shuffle by ticker and day).  The daily rows are then shuffled once
+by ticker, and every later step (filling calendar gaps, forward windows, lead targets)
+is planned inside those partitions.  A ticker's series is bounded by its calendar
+span, whatever the number of files or repeated rows feeding it.
 """
 
 from __future__ import annotations
@@ -23,14 +24,11 @@ TARGET_OFFSET = 31
 def daily_highs(prices: DataFrame) -> DataFrame:
     """One row per ticker and valid date: the largest usable high, NULL when none is usable.
 
-    Repeated, restated and share-class rows of the same day collapse here.
+    Repeated, restated and share-class rows of the same day collapse here, map-side
+    first (a partial aggregate), so even a ticker whose copies are a large share of all
+    rows sends only one row per day and map task through the shuffle.
     """
-    return (
-        dated_highs(prices)
-        .repartition("ticker")
-        .groupBy("ticker", "date")
-        .agg(F.max("high").alias("high"))
-    )
+    return dated_highs(prices).groupBy("ticker", "date").agg(F.max("high").alias("high"))
 
 
 def date_bounds(prices: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-def test_price_windows_shuffle_once_and_run_no_python(spark, data_root):
+def test_price_windows_aggregate_map_side_then_shuffle_daily_rows_once(spark, data_root):
     plan = _plan(inputs.windows(spark, os.path.join(data_root, "sf0.001")))
-    assert sum("Exchange hashpartitioning" in line for line in plan.splitlines()) == 1
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    assert "partial_max" in plan
     assert "Python" not in plan
 
 
