@@ -1,6 +1,5 @@
 """Command line: run the whole forecasting pipeline over a folder of tables.
 
-    spark-submit -m pricecast run DATA_DIR --work WORK_DIR [--seed 42]
     python -m pricecast run DATA_DIR --work WORK_DIR
 
 Stage tables (scored headlines, price windows, examples, training loss, predictions)
