@@ -81,9 +81,10 @@ class TermScorer(Scorer):
             F.col("term").alias("word"), F.col("polarity").cast("int").alias("_pol")
         ).distinct()
         self._patterns = None
-        if terms.count() <= max_inline:
-            got = self._lexicon.collect()
-            self._patterns = {p: _word_pattern([r["word"] for r in got if r["_pol"] == p]) for p in (1, -1)}
+        # one bounded fetch: more than max_inline rows means the join path is used
+        got = terms.select("term", F.col("polarity").cast("int").alias("p")).limit(max_inline + 1).collect()
+        if len(got) <= max_inline:
+            self._patterns = {p: _word_pattern([r["term"] for r in got if r["p"] == p]) for p in (1, -1)}
 
     def _counts(self, headline: Column) -> tuple[Column, Column]:
         low = F.lower(headline)
