@@ -114,3 +114,18 @@ def test_a_31_day_series_gives_no_windows(spark):
     rows = [("C.csv", (START + dt.timedelta(days=i)).isoformat(), 1.0) for i in range(31)]
     df = spark.createDataFrame(rows, "file_name string, date string, high double")
     assert series.price_windows(df).count() == 0
+
+
+def test_windows_do_not_depend_on_row_order_or_partitioning(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from pricecast.sources import load
+
+    prices = load(spark, os.path.join(data_root, "sf0.001"), "price_history")
+    shuffled = prices.orderBy(F.xxhash64("file_name", "date", "high")).repartition(13)
+    cols = ["ticker", "start_date", "window", "variance", "seven_day_target"]
+    a = sorted(map(str, series.price_windows(prices).select(*cols).collect()))
+    b = sorted(map(str, series.price_windows(shuffled).select(*cols).collect()))
+    assert a == b

@@ -54,3 +54,26 @@ def test_count_stream_equals_the_batch_counts(spark, scratch, data_root):
     want = headline_counts(load_feeds(spark, data))
     got = read_buckets(spark, out)
     assert Counter(got.collect()) == Counter(want.select(*got.columns).collect())
+
+
+def test_window_stream_in_several_batches_equals_the_batch_windows(spark, scratch, data_root):
+    from pricecast.operators.series import price_windows
+    from pricecast.streaming.jobs import price_window_stream
+    from pricecast.streaming.sources import stream_table
+
+    data = os.path.join(data_root, "sf0.001")
+    prices = load(spark, data, "price_history")
+    # rows of one series arrive in different batches, so later batches restate and
+    # extend windows built earlier
+    parts = prices.withColumn("_part", F.abs(F.xxhash64("date")) % 3)
+    for p in range(3):
+        parts.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{scratch}/src/p{p}")
+    daily_path, windows_path, ck = f"{scratch}/daily", f"{scratch}/windows", f"{scratch}/ck"
+    first = stream_table(spark, f"{scratch}/src/p0/*.parquet", files_per_batch=1)
+    price_window_stream(first, daily_path, windows_path, ck)
+    rest = stream_table(spark, f"{scratch}/src/p*/*.parquet", files_per_batch=1)
+    price_window_stream(rest, daily_path, windows_path, ck)
+    cols = ["ticker", "start_date", "end_date", "window", "variance", "seven_day_target"]
+    got = Counter(tuple(map(str, r)) for r in read_buckets(spark, windows_path).select(*cols).collect())
+    want = Counter(tuple(map(str, r)) for r in price_windows(prices).select(*cols).collect())
+    assert got == want
