@@ -12,33 +12,41 @@ from pricecast.sources.feeds import load_feeds
 
 
 def feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both headline tables, stacked and tagged by feed."""
     return load_feeds(spark, data_dir)
 
 
 def prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stacked raw price rows, with their file names."""
     return load(spark, data_dir, "price_history")
 
 
 def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watched tickers."""
     return load(spark, data_dir, "watchlist")
 
 
 def scorer(spark: SparkSession, data_dir: str):
+    """The term-list sentiment scorer of the folder's term table."""
     return term_scorer(load(spark, data_dir, "sentiment_terms"))
 
 
 def scored_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watched headline rows with parsed times and sentiment."""
     return news.score_news(feeds(spark, data_dir), watchlist(spark, data_dir), scorer(spark, data_dir))
 
 
 def windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled 31-day price windows."""
     return series.price_windows(prices(spark, data_dir))
 
 
 def examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training examples: windows with their trailing headline polarities and confidences."""
     day_news = news.day_items(scored_news(spark, data_dir), news.NEWS_SLOTS, counts=False)
     return ex.training_examples(windows(spark, data_dir), day_news)
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 52-wide feature vector and label of every example."""
     return ex.feature_vectors(examples(spark, data_dir))
