@@ -5,7 +5,7 @@ ticker.  The per-day news lists are brought into the same ticker partitions and
 matched to window end dates by a sort inside each partition instead of a join on
 (ticker, date), which would shuffle the windows a second time before the trailing
 window.  Because only the oldest ten headlines of any row can survive the cut, each
-day contributes at most ten items (see ``daily_first_news``).
+day contributes at most ten items (see ``pricecast.operators.news.day_items``).
 """
 
 from __future__ import annotations
