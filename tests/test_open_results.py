@@ -145,3 +145,31 @@ def test_feature_job_and_news_slots_agree(spark, data_root):
         assert r.features[31:41] == [float(x) for x in s.sentiment_slots]
         assert r.features[41:51] == s.confidence_slots
         assert len(r.features) == ex.FEATURE_WIDTH
+
+
+def test_fit_equals_a_serial_numpy_run_and_beats_the_mean(spark, data_root):
+    from pricecast.operators import ordering
+
+    features = inputs.features(spark, os.path.join(data_root, "sf0.001"))
+    result = model_jobs.fit(features, seed=11)
+    got = result.summary.first()
+
+    # the same split and shards, trained serially in one process
+    split = ordering.train_test_split(features, 11)
+    shards = model_jobs._training_shards(split, 11).collect()
+    by_shard = {}
+    for r in sorted(shards, key=lambda r: (r.shard, r.position)):
+        by_shard.setdefault(r.shard, []).append(r)
+    data = {s: (np.array([r.features for r in rows]), np.array([r.label for r in rows])) for s, rows in by_shard.items()}
+    params = regressor.init_params(11)
+    for _ in range(model_jobs.ROUNDS):
+        models = [regressor.train_local(params, *data[s], model_jobs.STEPS)[0] for s in sorted(data)]
+        params = regressor.average(models)
+    test = split.where("split = 'test'").collect()
+    y = np.array([r.label for r in test])
+    p = regressor.forward(params, np.array([r.features for r in test]))
+    assert got.n_test == len(test)
+    assert got.mse == pytest.approx(np.mean((p - y) ** 2), rel=1e-9)
+    assert got.mae == pytest.approx(np.mean(np.abs(p - y)), rel=1e-9)
+    # held-out accuracy: clearly better than predicting the mean of the test labels
+    assert got.r2 > 0.5
