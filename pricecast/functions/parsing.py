@@ -53,7 +53,9 @@ def parse_timestamp(c: Column | str) -> Column:
     """
     text = strip_blanks(c)
     zoned = text.endswith("Z") | ((F.length(text) >= 16) & F.substring(text, -6, 1).isin("+", "-"))
-    canonical = F.when(zoned, text).otherwise(F.concat(text, F.lit("Z")))
+    # fraction digits past the ninth cannot change the microsecond; the pattern reads nine
+    trimmed = F.when(F.length(text) > 29, F.regexp_replace(text, r"(\.\d{9})\d+", "$1")).otherwise(text)
+    canonical = F.when(zoned, trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
     return F.when(text.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(canonical, F.lit(TIMESTAMP_FORMAT)))
 
 

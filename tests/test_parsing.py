@@ -20,6 +20,8 @@ def test_timestamps_follow_the_grammar(spark):
         " 2019-05-14T10:00:00Z\t": dt.datetime(2019, 5, 14, 10),
         "2019-05-14T10:00:00+05:30": dt.datetime(2019, 5, 14, 4, 30),
         "2019-05-14 10:00:00.250": dt.datetime(2019, 5, 14, 10, 0, 0, 250000),
+        "2019-05-14 10:00:00.123456789012-02:00": dt.datetime(2019, 5, 14, 12, 0, 0, 123456),
+        "2019-05-14+05:00": dt.datetime(2019, 5, 13, 19),
         "N/A": None,
         "": None,
         "yesterday": None,
