@@ -27,3 +27,10 @@ def test_examples_have_no_python_and_no_single_partition_window(spark, data_root
     assert "Python" not in plan
     assert "SinglePartition" not in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_term_scoring_adds_no_shuffle(spark, data_root):
+    plan = _plan(inputs.scored_news(spark, os.path.join(data_root, "sf0.001")))
+    assert "Exchange hashpartitioning(headline" not in plan
+    assert "Python" not in plan
+    assert "BroadcastHashJoin" in plan
