@@ -63,8 +63,9 @@ def trailing_news(attached: DataFrame, rows_back: int = ROWS_BACK, slots: int =
     out = attached.withColumn("_kept", joined).withColumn(
         "n_items", F.coalesce(F.sum("n_day").over(frame), F.lit(0)).cast("int")
     )
-    return out.withColumn("news_sentiment_5d", F.transform("_kept", lambda x: x["polarity"])).withColumn(
-        "news_confidence_5d", F.transform("_kept", lambda x: x["score"])
+    # field extraction from an array of structs stays in generated code (no lambda)
+    return out.withColumn("news_sentiment_5d", F.col("_kept")["polarity"]).withColumn(
+        "news_confidence_5d", F.col("_kept")["score"]
     ).drop("_kept", "items", "n_day")
 
 

@@ -83,8 +83,8 @@ def _dated_items(scored: DataFrame) -> DataFrame:
 
 def _as_lists(items: str) -> list:
     return [
-        F.transform(items, lambda x: x["polarity"]).alias("polarities"),
-        F.transform(items, lambda x: x["score"]).alias("scores"),
+        F.col(items)["polarity"].alias("polarities"),
+        F.col(items)["score"].alias("scores"),
     ]
 
 
