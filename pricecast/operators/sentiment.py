@@ -95,10 +95,16 @@ class TermScorer(Scorer):
 
         return count(1), count(-1)
 
+    def _with_counts(self, df: DataFrame) -> DataFrame:
+        # counts in their own projection, so each regex runs once per row even though
+        # label, polarity and confidence all read them
+        pos, neg = self._counts(F.col("headline"))
+        return df.withColumn("_pos", pos).withColumn("_neg", neg)
+
     def score_texts(self, headlines: DataFrame) -> DataFrame:
         if self._patterns is not None:
-            pos, neg = self._counts(F.col("headline"))
-            return headlines.select("headline", *_scored_columns(pos, neg))
+            counted = self._with_counts(headlines)
+            return counted.select("headline", *_scored_columns(F.col("_pos"), F.col("_neg")))
         tokens = headlines.select("headline", F.explode_outer(words("headline")).alias("word"))
         counts = tokens.join(self._lexicon, "word", "left").groupBy("headline").agg(
             F.count_if(F.col("_pol") == 1).alias("pos"), F.count_if(F.col("_pol") == -1).alias("neg")
@@ -108,10 +114,13 @@ class TermScorer(Scorer):
     def score_rows(self, df: DataFrame) -> DataFrame:
         if self._patterns is None:
             return super().score_rows(df)
-        pos, neg = self._counts(F.col("headline"))
+        pos, neg = F.col("_pos"), F.col("_neg")
         known = F.col("headline").isNotNull()
-        return df.withColumn("sentiment_label", F.when(known, polarity(pos, neg)).otherwise(F.lit(0))).withColumn(
-            "sentiment_score", F.when(known, confidence(pos, neg)).otherwise(F.lit(0.0))
+        counted = self._with_counts(df)
+        return (
+            counted.withColumn("sentiment_label", F.when(known, polarity(pos, neg)).otherwise(F.lit(0)))
+            .withColumn("sentiment_score", F.when(known, confidence(pos, neg)).otherwise(F.lit(0.0)))
+            .drop("_pos", "_neg")
         )
 
 
