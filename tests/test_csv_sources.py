@@ -89,3 +89,18 @@ def test_a_run_from_csv_exports_gives_the_same_examples(spark, scratch, data_roo
     a = Counter(tuple(map(str, r)) for r in stages.examples_table(spark, from_csv).select(*cols).collect())
     b = Counter(tuple(map(str, r)) for r in stages.examples_table(spark, from_tables).select(*cols).collect())
     assert a == b and sum(a.values()) > 0
+
+
+def test_header_only_and_all_junk_price_files_give_no_windows(spark, scratch):
+    from pricecast.operators import series
+
+    header = "Date,Open,High,Low,Close,Adj Close,Volume\n"
+    # made-up price files for the test
+    with open(os.path.join(scratch, "EMPTY.csv"), "w") as fh:
+        fh.write(header)
+    with open(os.path.join(scratch, "JUNK.csv"), "w") as fh:
+        fh.write(header + "2019/01/02,1,2,0.5,1.5,1.5,100\nn/a,1,2,0.5,1.5,1.5,100\n")
+    prices = read_prices_csv(spark, [os.path.join(scratch, "EMPTY.csv"), os.path.join(scratch, "JUNK.csv")])
+    assert prices.count() == 2
+    assert series.date_bounds(prices).count() == 0
+    assert series.price_windows(prices).count() == 0
