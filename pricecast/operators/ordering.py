@@ -78,7 +78,7 @@ def shard_of(position: Column, n: int, k: int) -> Column:
     return F.when(position <= big, first).otherwise(rest).cast("int")
 
 
-def assign_shards(positioned: DataFrame, k: int = 15) -> DataFrame:
-    """Add ``shard`` from ``position``; n is counted once on the positioned rows."""
-    n = positioned.count()
+def assign_shards(positioned: DataFrame, k: int = 15, n: int | None = None) -> DataFrame:
+    """Add ``shard`` from ``position``; n (the row count) is counted unless given."""
+    n = positioned.count() if n is None else n
     return positioned.withColumn("shard", shard_of(F.col("position"), n, k))

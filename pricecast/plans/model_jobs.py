@@ -44,9 +44,9 @@ def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _training_shards(split: DataFrame, seed: int = SEED, k: int = SHARDS) -> DataFrame:
+def _training_shards(split: DataFrame, seed: int = SEED, k: int = SHARDS, n_train: int | None = None) -> DataFrame:
     train = split.where(F.col("split") == "train").select("ticker", "start_date", "features", "label")
-    return ordering.assign_shards(ordering.seeded_shuffle(train, seed), k)
+    return ordering.assign_shards(ordering.seeded_shuffle(train, seed), k, n_train)
 
 
 def _start_weights(spark: SparkSession, data_dir: str):
@@ -128,13 +128,14 @@ def fit(
     n_train, n_test and the test metrics (NULL metrics when the test split is empty).
     """
     split = ordering.train_test_split(features, seed).checkpoint(eager=True)
-    n_train = split.where(F.col("split") == "train").count()
-    n_test = split.where(F.col("split") == "test").count()
+    sizes = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_train, n_test = sizes.get("train", 0), sizes.get("test", 0)
     if n_train == 0:
         raise ValueError("the training split is empty")
     n_in = len(split.select("features").first()["features"])
     start = regressor.init_params(seed, n_in=n_in)
-    params, _, log = regressor.train_rounds(_training_shards(split, seed, shards), start, rounds=rounds, steps=steps, k=shards)
+    train_shards = _training_shards(split, seed, shards, n_train)
+    params, _, log = regressor.train_rounds(train_shards, start, rounds=rounds, steps=steps, k=shards)
     preds = regressor.predict(split.where(F.col("split") == "test"), params)
     summary = regression_metrics(preds, "label", "prediction", keep_empty=True).select(
         F.lit(n_train).cast("long").alias("n_train"),
