@@ -173,3 +173,11 @@ def test_fit_equals_a_serial_numpy_run_and_beats_the_mean(spark, data_root):
     assert got.mae == pytest.approx(np.mean(np.abs(p - y)), rel=1e-9)
     # held-out accuracy: clearly better than predicting the mean of the test labels
     assert got.r2 > 0.5
+
+
+def test_split_sizes_add_up(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    got = {r.split: r.n for r in model_jobs.split_sizes(spark, d).collect()}
+    assert set(got) == {"train", "test", "predicted"}
+    assert got["train"] + got["test"] == inputs.examples(spark, d).count()
+    assert got["predicted"] == got["test"]
