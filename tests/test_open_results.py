@@ -181,3 +181,17 @@ def test_split_sizes_add_up(spark, data_root):
     assert set(got) == {"train", "test", "predicted"}
     assert got["train"] + got["test"] == inputs.examples(spark, d).count()
     assert got["predicted"] == got["test"]
+
+
+def test_loss_log_and_shard_models_have_their_shapes(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    log = model_jobs.training_loss_log(spark, d).collect()
+    assert len(log) == model_jobs.ROUNDS * model_jobs.SHARDS
+    assert {(r.round, r.shard) for r in log} == {
+        (rnd, s) for rnd in range(1, model_jobs.ROUNDS + 1) for s in range(model_jobs.SHARDS)
+    }
+    assert all(r.step == 5 and r.loss >= 0 for r in log)
+    shards = model_jobs.train_shard_models(spark, d).collect()
+    sizes = {"fc1.weight": 2600, "fc1.bias": 50, "fc2.weight": 2500, "fc2.bias": 50, "fc3.weight": 50, "fc3.bias": 1}
+    assert {(r.shard, r.param) for r in shards} == {(s, p) for s in range(model_jobs.SHARDS) for p in sizes}
+    assert all(len(r.param_values) == sizes[r.param] for r in shards)
