@@ -153,7 +153,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     pairs = saved(candidates(classes.select("class", "labels")), "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     wanted = saved(classes.select("class", "first._id", "first._copy").join(ends, "class", "left_semi"), "wanted")
-    texts = saved(keyed.join(wanted, ["_id", "_copy"]).select("class", "text").dropDuplicates(["class"]), "texts")
+    # the wanted keys grow with the corpus, so they are joined by a shuffle at every size
+    texts = saved(keyed.join(wanted.hint("merge"), ["_id", "_copy"]).select("class", "text").dropDuplicates(["class"]), "texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     links = saved(both.mapInArrow(_verify(similarity), "a binary, b binary, similarity double"), "links")
     joined = connected_components(links)
