@@ -3,6 +3,9 @@
 ``run(spark, data_dir)`` applies ``STAGES`` to the documents of a data folder.  A stage gets
 what its predecessor kept and returns the same columns; the last one adds how often the mix
 repeats a document.
+
+Lists of documents to keep or drop grow with the corpus, so they are joined by shuffles and
+never broadcast.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """Documents that the quality rules keep."""
     keyed = with_key(docs)
     rejected = saved(quality.judge_quality(keyed, keep=tuple(KEY)).where("not kept").select(KEY).distinct(), "rejected")
-    return keyed.join(rejected, KEY, "left_anti").select(docs.columns)
+    return keyed.join(rejected.hint("merge"), KEY, "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,7 +36,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
     """The first document of every class of near copies."""
     classes = near_duplicates.near_duplicates(docs)
     dropped = classes.join(classes.groupBy("class_id").agg(F.min(F.struct(*KEY)).alias("first")), "class_id").where(F.struct(*KEY) != F.col("first"))
-    return with_key(docs).join(saved(dropped.select(KEY).distinct(), "dropped"), KEY, "left_anti").select(docs.columns)
+    return with_key(docs).join(saved(dropped.select(KEY).distinct(), "dropped").hint("merge"), KEY, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,7 +48,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents of the mix, with ``repeats``: how often each is taken."""
     taken = saved(mixing.mix_sources(docs).where("repeats > 0").groupBy(KEY).agg(F.max("repeats").alias("repeats")), "taken")
-    return with_key(docs).join(taken, KEY).select(*docs.columns, "repeats")
+    return with_key(docs).join(taken.hint("merge"), KEY).select(*docs.columns, "repeats")
 
 
 STAGES = [

@@ -75,7 +75,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     text_lines = F.split("text", "\n")
     kept = F.filter(text_lines, lambda x, i: F.col("_mask")[i])
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(text_lines))
-    joined = with_key(docs).join(masks, _KEY, "left")
+    joined = with_key(docs).join(masks.hint("merge"), _KEY, "left")  # masks grow with the corpus
     return joined.select(
         *(F.when(F.col("_mask").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c) for c in docs.columns),
         n_lines.alias("n_lines"), F.when(F.col("_mask").isNull(), 0).otherwise(F.size(F.filter("_mask", lambda m: ~m))).alias("n_removed"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.llm import decontamination, language, lines, mixing, near_duplicates, pages, privacy, quality
+from pricecast.llm import decontamination, language, lines, mixing, near_duplicates, pages, privacy, quality, repeats
 from pricecast.llm.documents import SMALLEST, read
 
 
@@ -33,6 +33,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(read(spark, data_dir, "documents"))
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is repeated from an earlier place, and a digest of the rest."""
+    return repeats.remove_repeats(read(spark, data_dir, "documents")).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies that every document belongs to, and its number of links."""
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents")).select(_doc_id(), "class_id", "n_links")

@@ -37,6 +37,15 @@ def powers(base: int, n: int) -> np.ndarray:
 _POWERS, _INVERSES = powers(_BASE, SLAB), powers(_INVERSE, SLAB)
 
 
+def running_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums S and inverse powers I: bytes a to b hash to (S[b] - S[a]) * I[a]."""
+    n = len(data)
+    up, down = (_POWERS, _INVERSES) if n <= SLAB else (powers(_BASE, n), powers(_INVERSE, n))
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[:n], out=total[1:])
+    return total, down
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes (the finaliser of the splitmix64 generator)."""
     h = h ^ (h >> np.uint64(30))
@@ -78,14 +87,23 @@ class Words:
 
 
 def _span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Polynomial hashes of many byte ranges of one slab, from one running sum."""
-    n = len(data)
-    up, down = (_POWERS, _INVERSES) if n <= SLAB else (powers(_BASE, n), powers(_INVERSE, n))
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:n], out=total[1:])
+    """Hashes of many byte ranges of one slab, from one running sum."""
+    total, down = running_hash(data)
     return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
 
 
+def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of many byte ranges in order, about ``SLAB`` bytes at a time."""
+    hashes = np.empty(len(start), np.uint64)
+    low = 0
+    while low < len(start):
+        high = max(low + 1, int(np.searchsorted(end, start[low] + SLAB, side="right")))
+        at = start[low]
+        hashes[low:high] = _span_hashes(data[at : end[high - 1]], start[low:high] - at, end[low:high] - at)
+        low = high
+    return hashes
+
+
 def words(offsets: np.ndarray, data: np.ndarray) -> Words:
     """Find and hash the words of a batch, one slab of bytes at a time."""
     inside = ~SPACE[data]
@@ -100,14 +118,7 @@ def words(offsets: np.ndarray, data: np.ndarray) -> Words:
     after[:-1] = inside[1:]
     after[edge[edge > 0] - 1] = False
     end = np.flatnonzero(inside & ~after) + 1
-    hashes = np.empty(len(start), np.uint64)
-    low = 0
-    while low < len(start):
-        high = max(low + 1, int(np.searchsorted(end, start[low] + SLAB, side="right")))
-        at = start[low]
-        hashes[low:high] = _span_hashes(data[at : end[high - 1]], start[low:high] - at, end[low:high] - at)
-        low = high
-    return Words(np.searchsorted(offsets, start, side="right") - 1, hashes, start, end)
+    return Words(np.searchsorted(offsets, start, side="right") - 1, range_hashes(data, start, end), start, end)
 
 
 def shingles(row: np.ndarray, hashes: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
