@@ -61,8 +61,9 @@ def parse_timestamp(c: Column | str) -> Column:
 
 def utc_day(ts: Column | str) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(float(MICROS_PER_DAY))).cast("int")
-    return F.date_from_unix_date(days)
+    micros, day = F.unix_micros(_col(ts)), F.lit(MICROS_PER_DAY)
+    # whole numbers throughout: a quotient in floating point rounds up late on far-off days
+    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
 
 
 def parse_price_date(c: Column | str) -> Column:

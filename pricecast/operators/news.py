@@ -53,20 +53,23 @@ def score_news(feeds: DataFrame, watchlist: DataFrame, scorer: Scorer) -> DataFr
     choice: the term list scores each row inside the scan's generated code, a model
     scores each distinct text once.
     """
-    kept = filter_watchlist(feeds.select("headline", "timestamp", "ticker"), watchlist)
-    return scorer.score_rows(with_parsed_time(kept)).select(*SCORED_COLUMNS)
+    return scorer.score_rows(watched_news(feeds, watchlist)).select(*SCORED_COLUMNS)
 
 
-def sort_headlines(scored: DataFrame) -> DataFrame:
-    """Scored rows in ticker order, then by time with NULL times first."""
-    return scored.orderBy(F.col("ticker").asc_nulls_first(), F.col("timestamp").asc_nulls_first())
+def watched_news(feeds: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Watched headline rows with parsed times, not scored yet."""
+    return with_parsed_time(filter_watchlist(feeds.select("headline", "timestamp", "ticker"), watchlist))
 
 
-def first_headlines(scored: DataFrame, n: int = 1000) -> DataFrame:
-    """The first ``n`` scored rows in ticker and time order (a top-n, planned map-side)."""
-    return sort_headlines(scored).limit(n).select(
-        "ticker", "timestamp", "headline", "sentiment_score", "sentiment_label"
-    )
+def sort_headlines(rows: DataFrame) -> DataFrame:
+    """Rows in ticker order, then by time and headline with NULLs first."""
+    return rows.orderBy(*(F.col(c).asc_nulls_first() for c in ("ticker", "timestamp", "headline")))
+
+
+def first_headlines(watched: DataFrame, scorer: Scorer, n: int = 1000) -> DataFrame:
+    """The first ``n`` watched rows in ticker and time order; only these are scored."""
+    picked = scorer.score_rows(sort_headlines(watched).limit(n))
+    return sort_headlines(picked).select("ticker", "timestamp", "headline", "sentiment_score", "sentiment_label")
 
 
 def _dated_items(scored: DataFrame) -> DataFrame:

@@ -202,68 +202,3 @@ def classifier_scorer(
         )
 
     return ModelScorer(score)
-
-
-def onnx_classifier_loader(model_dir: str, max_length: int = 128):
-    """Loader for a text classifier exported to ONNX with a ``tokenizers`` tokenizer.
-
-    ``model_dir`` holds ``model.onnx``, ``tokenizer.json`` and ``labels.txt`` (one class
-    name per line, in output order), readable from every worker.
-    """
-
-    def load():
-        import numpy as np
-        import onnxruntime as ort
-        from tokenizers import Tokenizer
-
-        tok = Tokenizer.from_file(f"{model_dir}/tokenizer.json")
-        tok.enable_truncation(max_length)
-        tok.enable_padding()
-        sess = ort.InferenceSession(f"{model_dir}/model.onnx")
-        with open(f"{model_dir}/labels.txt", encoding="utf-8") as fh:
-            names = [ln.strip() for ln in fh if ln.strip()]
-        inputs = {i.name for i in sess.get_inputs()}
-
-        def run(texts: list[str]):
-            enc = tok.encode_batch(texts)
-            feed = {"input_ids": np.array([e.ids for e in enc], dtype=np.int64)}
-            if "attention_mask" in inputs:
-                feed["attention_mask"] = np.array([e.attention_mask for e in enc], dtype=np.int64)
-            logits = sess.run(None, feed)[0]
-            z = np.exp(logits - logits.max(axis=1, keepdims=True))
-            p = z / z.sum(axis=1, keepdims=True)
-            top = p.argmax(axis=1)
-            return [names[i] for i in top], [float(p[j, i]) for j, i in enumerate(top)]
-
-        return run
-
-    return load
-
-
-def term_list_classifier(terms: DataFrame, max_terms: int = 100_000) -> Scorer:
-    """The term-list rules packaged as a batch classifier for ``classifier_scorer``.
-
-    Stands in where no classifier export is available: the list (checked under
-    ``max_terms``) ships to workers like model weights would, and the batched UDF path
-    runs unchanged.
-    """
-    got = terms.select("term", "polarity").limit(max_terms + 1).collect()
-    if len(got) > max_terms:
-        raise ValueError("term list too large to ship as a classifier")
-    lexicon = {r["term"]: int(r["polarity"]) for r in got}
-    split = re.compile(r"[^\w]+|[\d_]+")
-
-    def load():
-        def run(texts: list[str]):
-            labels, scores = [], []
-            for t in texts:
-                ws = [w for w in split.split(t.lower()) if w]
-                pos = sum(1 for w in ws if lexicon.get(w) == 1)
-                neg = sum(1 for w in ws if lexicon.get(w) == -1)
-                labels.append("bullish" if pos > neg else "bearish" if neg > pos else "neutral")
-                scores.append((1 + abs(pos - neg)) / (2 + pos + neg))
-            return labels, scores
-
-        return run
-
-    return classifier_scorer(load, key=f"terms:{hash(frozenset(lexicon.items()))}")

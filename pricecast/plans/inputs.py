@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricecast.operators import examples as ex
 from pricecast.operators import news, series
 from pricecast.operators.sentiment import term_scorer
+from pricecast.session import shared_dir
 from pricecast.sources import load
 from pricecast.sources.feeds import load_feeds
+from pricecast.sources.tables import read_committed, write_committed
 
 
 def feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +40,22 @@ def scored_news(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.score_news(feeds(spark, data_dir), watchlist(spark, data_dir), scorer(spark, data_dir))
 
 
+def watched_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watched headline rows with parsed times, not scored yet."""
+    return news.watched_news(feeds(spark, data_dir), watchlist(spark, data_dir))
+
+
+def stored(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Write a stage's table under the shared folder, in place of its earlier output, and read it back.
+
+    Each data folder has one place for its tables in a session's shared folder.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/pricecast/tables-{hashlib.md5(data_dir.encode()).hexdigest()[:12]}/{name}"
+    write_committed(df, path)
+    return read_committed(spark, path)
+
+
 def windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled 31-day price windows."""
     return series.price_windows(prices(spark, data_dir))

@@ -147,7 +147,10 @@ def fit(
 
 def fit_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 split, 100 rounds of 15-shard training, test predictions and their metrics."""
-    return fit(inputs.features(spark, data_dir)).summary
+    result = fit(inputs.features(spark, data_dir))
+    log = spark.createDataFrame(result.loss_log, "round int, shard int, step int, loss double")
+    inputs.stored(log, data_dir, "training_loss")
+    return result.summary
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,43 +84,20 @@ FROM scores"""
 
 def score_news_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watched headline rows of both feeds with parsed times and sentiment label and score."""
-    return inputs.scored_news(spark, data_dir)
+    return inputs.stored(inputs.scored_news(spark, data_dir), data_dir, "scored_news")
 
 
 SCORE_NEWS_FEEDS_SQL = SCORED + """
 SELECT headline, "timestamp", ticker, sentiment_score, sentiment_label FROM scored"""
 
 
-def score_with_pretrained_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watched headlines labelled by a text classifier run in Arrow batches.
-
-    The classifier is an ONNX export named by the session setting
-    ``pricecast.classifier.dir`` (``model.onnx``, ``tokenizer.json``, ``labels.txt``).
-    Without it, the batched path runs the term list as the classifier, so the job,
-    its batching and its output layout stay the same.
-    """
-    from pricecast.operators.sentiment import classifier_scorer, onnx_classifier_loader, term_list_classifier
-
-    model_dir = spark.conf.get("pricecast.classifier.dir", None)
-    if model_dir:
-        scorer = classifier_scorer(onnx_classifier_loader(model_dir), key=f"onnx:{model_dir}")
-    else:
-        scorer = term_list_classifier(load(spark, data_dir, "sentiment_terms"))
-    kept = news.filter_watchlist(inputs.feeds(spark, data_dir), inputs.watchlist(spark, data_dir))
-    scored = score_distinct(kept, scorer)
-    return kept.select("ticker", "headline").join(scored, "headline").select(
-        "ticker", "headline", "label", "polarity", "score"
-    )
-
-
 # --- ordering and previews -------------------------------------------------------------
 
 
 def headline_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored headlines numbered 1..n by ticker, then time (NULL times first)."""
-    scored = inputs.scored_news(spark, data_dir)
+    """Watched headlines numbered 1..n by ticker, then time (NULL times first)."""
     ordered = global_position(
-        scored,
+        inputs.watched_news(spark, data_dir),
         [F.col("ticker").asc_nulls_first(), F.col("timestamp").asc_nulls_first(), F.col("headline").asc_nulls_first()],
     )
     return ordered.select("position", "ticker", "timestamp", "headline")
@@ -128,7 +105,7 @@ def headline_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_scored_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first thousand scored headlines in ticker and time order."""
-    return news.first_headlines(inputs.scored_news(spark, data_dir), 1000)
+    return news.first_headlines(inputs.watched_news(spark, data_dir), inputs.scorer(spark, data_dir), 1000)
 
 
 def daily_news_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,10 +358,10 @@ def latest_headlines_per_ticker(spark: SparkSession, data_dir: str, k: int = 5)
     A row-number limit per ticker, applied map-side before the shuffle, so a ticker with
     a huge share of the news sends only ``k`` rows per map task.
     """
-    scored = inputs.scored_news(spark, data_dir).where(F.col("timestamp").isNotNull())
+    watched = inputs.watched_news(spark, data_dir).where(F.col("timestamp").isNotNull())
     order = Window.partitionBy("ticker").orderBy(F.desc("timestamp"), F.col("headline").asc_nulls_last())
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select(
+    ranked = watched.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return inputs.scorer(spark, data_dir).score_rows(ranked).select(
         "ticker", F.col("rank").cast("int"), "timestamp", "headline", "sentiment_label", "sentiment_score"
     )
 

@@ -119,7 +119,7 @@ NEXT_DAY_TARGET_SQL = PRICES_WITH + " SELECT ticker, d AS date, target FROM fwd"
 
 def price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled windows: 31 daily highs from each start day, their variance and the next day's high."""
-    return inputs.windows(spark, data_dir)
+    return inputs.stored(inputs.windows(spark, data_dir), data_dir, "price_windows")
 
 
 PRICE_WINDOWS_SQL = PRICES_WITH + " SELECT * FROM windows"

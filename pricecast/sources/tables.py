@@ -13,15 +13,17 @@ the first delivery.
 
 from __future__ import annotations
 
-import time
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-COMMIT_SCHEMA = "key string, attempt string, seq bigint"
+# Commits are numbered in sequence, so their order does not hang on any machine's clock.
+COMMIT_SCHEMA = "key string, attempt string, seq bigint, schema string, buckets int"
 DEFAULT_KEY = "table"
 
 
@@ -33,7 +35,7 @@ def write_committed(df: DataFrame, path: str, key: str = DEFAULT_KEY, partition_
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path}/{attempt}")
-    record = spark.createDataFrame([(key, attempt, time.time_ns())], COMMIT_SCHEMA)
+    record = spark.createDataFrame([(key, attempt, next_seq(spark, path), df.schema.json(), None)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{path}/_commits")
     return attempt
 
@@ -48,6 +50,12 @@ def commits(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def next_seq(spark: SparkSession, path: str) -> int:
+    """One more than the highest commit number of a table."""
+    log = commits(spark, path)
+    return 1 + (log.agg(F.max("seq")).first()[0] or 0) if log is not None else 1
+
+
 def latest_attempts(spark: SparkSession, path: str) -> dict[str, str]:
     """Newest committed attempt per key.  The commit log holds one short row per write."""
     log = commits(spark, path)
@@ -88,6 +96,7 @@ def read_all_keys(spark: SparkSession, path: str, schema=None) -> DataFrame | No
 # attempt, so an upsert costs the size of the touched buckets, not of the table.
 
 BUCKET = "_bucket"
+TABLE_RECORD = "bucketed-table"
 DEFAULT_BUCKETS = 64
 
 
@@ -108,26 +117,39 @@ def write_buckets(df: DataFrame, path: str, buckets: list[int], cols: list[str],
     bucket without rows in ``df`` becomes empty.
     """
     spark = df.sparkSession
+    seq, known = next_seq(spark, path), bucketed_schema(spark, path)
+    if known and known[1] != n_buckets:
+        raise ValueError(f"{path} has {known[1]} buckets, not {n_buckets}")
     attempt = f"a{uuid.uuid4().hex}"
     # one task per bucket, so each rewritten bucket is one file
     out = df.withColumn(BUCKET, bucket_of(cols, n_buckets)).repartition(BUCKET)
     out.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{path}/attempt={attempt}")
-    seq = time.time_ns()
-    records = [(f"bucket-{b}", attempt, seq) for b in buckets]
-    if records:
-        spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{path}/_commits")
+    schema = df.schema.json()
+    records = [(TABLE_RECORD, attempt, seq, schema, n_buckets), *((f"bucket-{b}", attempt, seq, None, None) for b in buckets)]
+    spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{path}/_commits")
+
+
+def bucketed_schema(spark: SparkSession, path: str) -> tuple[StructType, int] | None:
+    """Columns and bucket count of a bucketed table, None before its first write."""
+    log = commits(spark, path)
+    last = log.where(F.col("key") == TABLE_RECORD).agg(F.max_by(F.struct("schema", "buckets"), "seq")).first()[0] if log is not None else None
+    return (StructType.fromJson(json.loads(last["schema"])), last["buckets"]) if last else None
 
 
 def read_buckets(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame | None:
-    """The newest committed rows of every bucket (or of the listed ones), None if empty."""
+    """The newest committed rows of every bucket (or of the listed ones), None before the first write."""
+    known = bucketed_schema(spark, path)
+    if known is None:
+        return None
     attempts = latest_attempts(spark, path)
     pairs = [(a, int(k.split("-", 1)[1])) for k, a in attempts.items() if k.startswith("bucket-")]
     if buckets is not None:
         wanted = set(buckets)
         pairs = [p for p in pairs if p[1] in wanted]
     if not pairs:
-        return None
+        return spark.createDataFrame([], known[0])
     # one row per bucket at most, so the lookup is bounded by the bucket count
     current = F.broadcast(spark.createDataFrame(pairs, f"attempt string, {BUCKET} int"))
-    rows = spark.read.option("basePath", path).parquet(*sorted({f"{path}/attempt={a}" for a, _ in pairs}))
+    schema = StructType(known[0].fields).add("attempt", "string").add(BUCKET, "integer")  # a bucket may have no file to infer it from
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*sorted({f"{path}/attempt={a}" for a, _ in pairs}))
     return rows.join(current, ["attempt", BUCKET], "left_semi").drop("attempt", BUCKET)
