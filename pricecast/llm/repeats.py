@@ -23,13 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.llm.documents import SMALLEST
-from pricecast.llm.tokens import SLAB, mix, range_hashes, running_hash, slices, text_buffers
+from pricecast.llm.tokens import mix, range_hashes, running_hash, slices, text_buffers
 
 LENGTH = 100
 ANCHOR = 20
 PLACES = LENGTH - ANCHOR + 1  # of an anchor in a string
 SHARD_BYTES = 6 << 20  # segment text that one shard sorts
 EXPANSION = 3.6  # segments overlap by 99 bytes
+SLICE = 2 << 20
+LEVEL = 6
+DICTIONARY_TEXTS, DICTIONARY_BYTES = 2000, 112_640  # a sample that only helps compression
 
 # one segment: document, number among texts with the same id, first byte, strings, place of the anchor, text there?
 SEGMENT = np.dtype([("id", "<i8"), ("copy", "<u2"), ("start", "<i8"), ("strings", "<u4"), ("anchor", "<u1"), ("text", "<u1")])
@@ -62,11 +65,28 @@ def segments(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
     return row[start], start, strings, at[start], grams[at[start]], content
 
 
-def _send(n_shards: int):
+def _dictionary(docs: DataFrame) -> bytes:
+    """Common pieces of some texts, so that even short packets compress well."""
+    some = docs.select(F.substring("text", 1, 4000).alias("text")).where(F.length("text") > 200).limit(DICTIONARY_TEXTS).toArrow()
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, [t.encode() for t in some["text"].to_pylist()]).as_bytes()
+    except zstandard.ZstdError:  # too few texts to learn from
+        return b""
+
+
+def _delivered_again(ordered: np.ndarray, alike: np.ndarray) -> np.ndarray:
+    """Segments at the very place of the one before: their document was delivered twice."""
+    same = alike.copy()
+    for name in ("id", "copy", "start"):
+        same[1:] &= ordered[name][1:] == ordered[name][:-1]
+    return same
+
+
+def _send(n_shards: int, dictionary: bytes):
     """Cut slices into segments and pack those of each shard into one compressed row."""
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1)
-        for batch in slices(batches, "text", SLAB):
+        pack = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary))
+        for batch in slices(batches, "text", SLICE):
             offsets, data = text_buffers(batch["text"])
             row, start, strings, at, anchor, content = segments(offsets, data)
             if not len(row):
@@ -78,7 +98,9 @@ def _send(n_shards: int):
             first = np.ones(len(order), bool)
             first[1:] = (anchor[order][1:] != anchor[order][:-1]) | (content[order][1:] != content[order][:-1])
             found["text"][order] = first
-            shard = (anchor % np.uint64(n_shards)).astype(np.int32)
+            own = np.sort(order[~_delivered_again(found[order], ~first)])
+            found, shard, start, strings = found[own], anchor[own] % np.uint64(n_shards), start[own], strings[own]
+            shard = shard.astype(np.int32)
             order = np.argsort(shard, kind="stable")
             cut = np.flatnonzero(np.r_[True, np.diff(shard[order]) > 0])
             headers, texts = [], []
@@ -100,8 +122,8 @@ def _gather(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarr
     return data[np.repeat(start - to, length) + np.arange(int(length.sum()))]
 
 
-def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    unpack = zstandard.ZstdDecompressor()
+def _unpack(table: pa.Table, dictionary: bytes) -> tuple[np.ndarray, np.ndarray]:
+    unpack = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
     parts = []
     for header in table["segments"].to_pylist():
         raw = unpack.decompress(header)
@@ -147,9 +169,9 @@ def equal_strings(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return rank[starts]
 
 
-def _settle(table: pa.Table) -> pa.Table:
+def _settle(table: pa.Table, dictionary: bytes) -> pa.Table:
     """Strings of one shard that start earlier elsewhere, as runs (document, first string, strings)."""
-    found, text = _unpack(table)
+    found, text = _unpack(table, dictionary)
     gone = [found[found["text"] == 0]]  # settled where they were cut
     own = found[found["text"] == 1]
     length = own["strings"].astype(np.int64) + LENGTH - 1
@@ -160,7 +182,7 @@ def _settle(table: pa.Table) -> pa.Table:
     own, at, anchor, content = own[order], at[order], anchor[order], content[order]
     same_anchor = np.r_[False, anchor[1:] == anchor[:-1]]
     copied = same_anchor & np.r_[False, content[1:] == content[:-1]]
-    gone.append(own[copied])
+    gone.append(own[copied & ~_delivered_again(own, copied)])
     own, at, anchor = own[~copied], at[~copied], anchor[~copied]
     alike = np.r_[anchor[1:] == anchor[:-1], False] if len(anchor) else np.zeros(0, bool)
     several = alike | np.r_[False, alike[:-1]] if len(alike) else alike
@@ -218,8 +240,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                        F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(0xFFFF).cast("int").alias("_copy"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(1, int(size * EXPANSION / SHARD_BYTES))
-    packed = rows.select("_id", "_copy", "text").mapInArrow(_send(n_shards), "shard int, segments binary, texts binary")
-    runs = packed.groupBy("shard").applyInArrow(_settle, "_id bigint, _copy int, start bigint, strings bigint")
+    dictionary = _dictionary(rows)
+    packed = rows.select("_id", "_copy", "text").mapInArrow(_send(n_shards, dictionary), "shard int, segments binary, texts binary")
+    runs = packed.groupBy("shard").applyInArrow(lambda table: _settle(table, dictionary), "_id bigint, _copy int, start bigint, strings bigint")
     per_text = runs.groupBy("_id", "_copy").agg(F.collect_set(F.struct("start", "strings")).alias("runs"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.join(per_text.hint("merge"), ["_id", "_copy"], "left").select("doc_id", "text", "runs").mapInArrow(
