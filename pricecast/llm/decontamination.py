@@ -89,7 +89,7 @@ def _candidates(shared):
             new = np.flatnonzero(np.r_[True, (np.diff(at) > 2 * REACH) | (np.diff(found.row[at]) > 0)]) if len(at) else at
             cut = np.searchsorted(found.row, np.arange(batch.num_rows + 1))
             rows, starts, tokens, inside = [], [], [], []
-            for low, high in zip(new, [*new[1:], len(at)], strict=True):
+            for low, high in zip(new, np.r_[new, len(at)][1:], strict=True):
                 r = int(found.row[at[low]])
                 start, end = max(cut[r], at[low] - REACH), min(cut[r + 1], at[high - 1] + REACH)
                 rows.append(r)
