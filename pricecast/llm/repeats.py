@@ -207,24 +207,43 @@ def _settle(table: pa.Table, dictionary: bytes) -> pa.Table:
     return pa.table({"_id": out["id"], "_copy": out["copy"].astype(np.int32), "start": out["start"], "strings": out["strings"].astype(np.int64)})
 
 
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        offsets, data = text_buffers(batch["text"])
-        kept, spans = [], []
-        for row in range(batch.num_rows):
-            own = data[offsets[row] : offsets[row + 1]]
-            runs = batch["runs"][row].values
-            edge = np.zeros(len(own) + 1, np.int64)
-            if runs is not None and len(runs):
-                start, strings = (runs.field(f).to_numpy() for f in ("start", "strings"))
-                np.add.at(edge, start, 1)
-                np.add.at(edge, start + strings + LENGTH - 1, -1)
-            covered = np.cumsum(edge)[:-1] > 0
-            kept.append(own[~covered].tobytes())
-            spans.append(int((covered & ~np.r_[False, covered[:-1]]).sum()) if len(own) else 0)
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(np.diff(offsets)), pa.array(np.diff(offsets) - [len(k) for k in kept]), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+def _pack(dictionary: bytes):
+    """Compress each text for the shuffle that brings it to its runs."""
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+        for batch in slices(batches, "text"):
+            texts = pa.array([packer.compress(t or b"") for t in batch["text"].cast(pa.binary()).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "_id", "_copy")), texts], names=["doc_id", "_id", "_copy", "packed"])
+
+    return pack
+
+
+def _cut(dictionary: bytes):
+    """Unpack the texts, a few megabytes at a time, and take their runs out."""
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+        for batch in batches:
+            low, held, rows = 0, 0, []
+            for row in range(batch.num_rows):
+                own = np.frombuffer(unpack.decompress(batch["packed"][row].as_py()), np.uint8)
+                runs = batch["runs"][row].values
+                edge = np.zeros(len(own) + 1, np.int64)
+                if runs is not None and len(runs):
+                    start, strings = (runs.field(f).to_numpy() for f in ("start", "strings"))
+                    np.add.at(edge, start, 1)
+                    np.add.at(edge, start + strings + LENGTH - 1, -1)
+                covered = np.cumsum(edge)[:-1] > 0
+                spans = int(covered[:1].sum() + (covered[1:] & ~covered[:-1]).sum())
+                rows.append((len(own), int(covered.sum()), spans, own[~covered].tobytes()))
+                held += len(own)
+                if held >= SLICE or row == batch.num_rows - 1:
+                    sizes, removed, spans, kept = zip(*rows, strict=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["doc_id"].slice(low, len(rows)), *(pa.array(n, pa.int64()) for n in (sizes, removed, spans)), pa.array(kept, pa.binary())],
+                        names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                    low, held, rows = row + 1, 0, []
+
+    return cut
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -245,5 +264,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     runs = packed.groupBy("shard").applyInArrow(lambda table: _settle(table, dictionary), "_id bigint, _copy int, start bigint, strings bigint")
     per_text = runs.groupBy("_id", "_copy").agg(F.collect_set(F.struct("start", "strings")).alias("runs"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.join(per_text.hint("merge"), ["_id", "_copy"], "left").select("doc_id", "text", "runs").mapInArrow(
-        _cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    texts = rows.mapInArrow(_pack(dictionary), f"doc_id {kind}, _id bigint, _copy int, packed binary")
+    return texts.join(per_text.hint("merge"), ["_id", "_copy"], "left").select("doc_id", "packed", "runs").mapInArrow(
+        _cut(dictionary), f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
