@@ -163,7 +163,7 @@ def test_fit_equals_a_serial_numpy_run_and_beats_the_mean(spark, data_root):
     data = {s: (np.array([r.features for r in rows]), np.array([r.label for r in rows])) for s, rows in by_shard.items()}
     params = regressor.init_params(11)
     for _ in range(model_jobs.ROUNDS):
-        models = [regressor.train_local(params, *data[s], model_jobs.STEPS)[0] for s in sorted(data)]
+        models = [regressor.train_local(params, [(0, *data[s])], model_jobs.STEPS)[0] for s in sorted(data)]
         params = regressor.average(models)
     test = split.where("split = 'test'").collect()
     y = np.array([r.label for r in test])
