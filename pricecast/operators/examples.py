@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricecast.operators.news import ITEMS_TYPE, NEWS_SLOTS
+from pricecast.operators.news import NEWS_SLOTS
 
 # The trailing frame: the current window row and the five before it (rows, not days).
 ROWS_BACK = 5
+ITEMS_TYPE = "array<struct<polarity:int,score:double>>"
 FEATURE_WIDTH = 52
 EXAMPLE_COLUMNS = [
     "ticker", "start_date", "end_date", "stock_highs_30d", "target_price_7d",
@@ -36,7 +37,8 @@ def news_on_window_end(windows: DataFrame, day_news: DataFrame) -> DataFrame:
     n = day_news.select(
         "ticker",
         F.col("day").alias("_day"),
-        F.col("items").cast(ITEMS_TYPE).alias("items"),
+        # headline texts and times have done their work once a day is sorted
+        F.arrays_zip(F.col("items")["polarity"], F.col("items")["score"]).cast(ITEMS_TYPE).alias("items"),
         F.col("n_headlines").alias("n_day"),
         F.lit(False).alias("_is_window"),
     )

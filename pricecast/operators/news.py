@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType, TimestampType, StringType
 from pyspark.sql.window import Window
 
 from pricecast.functions.parsing import parse_timestamp, utc_day
@@ -16,16 +15,6 @@ SCORED_COLUMNS = ["headline", "timestamp", "ticker", "sentiment_score", "sentime
 # At most this many headlines of one day can reach an example (ten slots, oldest first).
 NEWS_SLOTS = 10
 
-ITEM_TYPE = StructType(
-    [
-        StructField("timestamp", TimestampType()),
-        StructField("headline", StringType()),
-        StructField("polarity", IntegerType()),
-        StructField("score", DoubleType()),
-    ]
-)
-ITEMS_TYPE = ArrayType(ITEM_TYPE)
-
 
 def watched_tickers(watchlist: DataFrame) -> DataFrame:
     """Distinct watched ticker texts (a ticker listed twice counts once)."""
