@@ -112,3 +112,18 @@ def label_windows(forward: DataFrame, width: int = WINDOW_DAYS) -> DataFrame:
 def price_windows(prices: DataFrame) -> DataFrame:
     """Raw price rows to labelled windows: ticker, start/end date, 31 highs, variance, target."""
     return label_windows(forward_windows(fill_calendar_gaps(daily_highs(prices))))
+
+
+def upcoming_windows(prices: DataFrame) -> DataFrame:
+    """``price_windows`` plus, per ticker, the window of the next weekday, whose high is not known yet.
+
+    That window is the ticker's last row, and its target is a placeholder.  A series too short
+    to fill it gives no such row, and no other rows either.
+    """
+    daily = daily_highs(prices)
+    # Friday is 4: the day after a Friday or Saturday is the Monday
+    step = F.when(F.weekday("last") == 4, 3).when(F.weekday("last") == 5, 2).otherwise(1)
+    next_days = daily.groupBy("ticker").agg(F.max("date").alias("last")).select(
+        "ticker", F.date_add("last", step).alias("date"), F.lit(1.0).alias("high")
+    )
+    return label_windows(forward_windows(fill_calendar_gaps(daily.unionByName(next_days))))

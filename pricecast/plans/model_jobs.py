@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricecast.functions.metrics import regression_metrics
-from pricecast.operators import ordering, regressor
+from pricecast.operators import examples as ex
+from pricecast.operators import news, ordering, regressor, series
 from pricecast.plans import inputs
 from pricecast.sources import load
 from pricecast.sources.weights import model_rows, to_arrays
@@ -95,6 +96,26 @@ def predict_next_high(spark: SparkSession, data_dir: str) -> DataFrame:
     return preds.select("ticker", "start_date", "label", "prediction")
 
 
+def forecast_upcoming_highs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored start model's forecast of each ticker's high on the next weekday, not yet known.
+
+    The window of that day is built like every training window, so once the day's high is
+    known, the example made from it gets the same prediction.
+    """
+    day_news = news.day_items(inputs.scored_news(spark, data_dir), news.NEWS_SLOTS, counts=False)
+    examples = ex.training_examples(series.upcoming_windows(inputs.prices(spark, data_dir)), day_news)
+    latest = examples.groupBy("ticker").agg(F.max_by(F.struct(*examples.columns[1:]), "end_date").alias("e")).select("ticker", "e.*")
+    highs = F.slice("features", 1, series.WINDOW_DAYS)
+    known = ex.feature_vectors(latest).select(
+        "ticker",
+        F.date_add("start_date", series.TARGET_OFFSET).alias("forecast_day"),
+        F.try_element_at(F.filter(highs, lambda high: high != 0), F.lit(-1)).alias("last_high"),
+        "features",
+    )
+    preds = regressor.predict(known, _start_weights(spark, data_dir), ["ticker", "forecast_day", "last_high"])
+    return preds.withColumnRenamed("prediction", "predicted_high")
+
+
 def predict_with_round_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored round's shard models averaged into one model, then applied to every example."""
     averaged = regressor.average_models(load(spark, data_dir, "model_weights").where(F.col("model_id") == ROUND_MODEL))
@@ -124,10 +145,19 @@ def fit(
     """Split, train from seeded initial weights, predict the test split and score it.
 
     The split is saved once (checkpoint), so train and test never overlap and every
-    later step reads the same rows even if executors are lost.  The summary is one row:
-    n_train, n_test and the test metrics (NULL metrics when the test split is empty).
+    later step reads the same rows even if executors are lost.
+    """
+    return fit_split(ordering.train_test_split(features, seed).checkpoint(eager=True), seed, rounds, shards, steps)
+
+
+def fit_split(
+    split: DataFrame, seed: int = SEED, rounds: int = ROUNDS, shards: int = SHARDS, steps: int = STEPS
+) -> FitResult:
+    """Train on the 'train' rows of a saved table of feature vectors and score the 'test' rows.
+
+    The summary is one row: n_train, n_test and the test metrics (NULL metrics when there
+    are no test rows).
     """
-    split = ordering.train_test_split(features, seed).checkpoint(eager=True)
     sizes = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_train, n_test = sizes.get("train", 0), sizes.get("test", 0)
     if n_train == 0:
