@@ -116,17 +116,16 @@ def telling_words(docs: DataFrame) -> DataFrame:
     pairs = contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(
         F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= MIN_CONTEXTS)
     pairs = saved(pairs.join(entity_counts, "entity"), "pairs")
-    words = with_key(docs.select("doc_id", "text")).select(
-        "_id", "_copy", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
-    term = F.lower(F.btrim(F.col("word"), F.lit(EDGE)))
-    uses = saved(words.select("_id", "_copy", term.alias("term")).join(pairs.select("term").distinct(), "term").distinct(), "uses")
+    terms = F.transform(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: F.lower(F.btrim(word, F.lit(EDGE))))
+    uses = with_key(docs.select("doc_id", "text")).select("_id", "_copy", F.explode(F.array_distinct(terms)).alias("term"))
     n_docs = docs.count()
     share = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
     disclosure = 1 + F.log(share) / F.greatest(F.log(F.lit(float(max(n_docs, 1))) / F.col("n_entity")), F.lit(1e-9))
-    telling = uses.groupBy("term").agg(F.count(F.lit(1)).alias("n_term")).join(pairs, "term").groupBy("term").agg(
-        F.max(disclosure).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
+    # counted before any join, so a task sends one row per word; only telling words are looked up in the texts
+    telling = saved(uses.groupBy("term").agg(F.count(F.lit(1)).alias("n_term")).join(pairs, "term").groupBy("term").agg(
+        F.max(disclosure).alias("disclosure")).where(F.col("disclosure") >= GENERALISE), "telling-words")
     return saved(uses.join(telling, "term").groupBy("_id", "_copy").agg(
-        F.collect_list(F.struct("term", "disclosure")).alias("terms")), "telling")
+        F.collect_set(F.struct("term", "disclosure")).alias("terms")), "telling")
 
 
 def _general(word: str) -> str:
