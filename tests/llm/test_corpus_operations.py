@@ -77,6 +77,22 @@ def test_near_copies_share_a_class(docs):
     assert got[6][0] == got[5][0] == 5 and got[1][0] == 1 and got[7][0] == 7 and got[9][0] == 9
 
 
+def test_every_pair_of_near_copies_counts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LABEL_PART", 16)
+    monkeypatch.setattr(near_duplicates, "TEXT_PART", 16)
+    base, rows = prose(30, 200).split(), []
+    for k in range(60):
+        rng = random.Random(k)
+        changed = list(base)
+        for at in rng.sample(range(200), 1 + k % 8):
+            changed[at] = f"other{k}"
+        rows.append((k, " ".join(changed)))
+    sets = [{tuple(w[i : i + 5]) for i in range(196)} for w in (t.split() for _, t in rows)]
+    expected = [sum(len(a & b) / len(a | b) >= 0.8 for b in sets) - 1 for a in sets]
+    got = {r["_id"]: r["n_links"] for r in near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[k] for k in range(60)] == expected
+
+
 def test_components_join_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 140)] + [(5, 5)]
     got = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
