@@ -35,7 +35,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of every class of near copies."""
     classes = near_duplicates.near_duplicates(docs)
-    dropped = classes.join(classes.groupBy("class_id").agg(F.min(F.struct(*KEY)).alias("first")), "class_id").where(F.struct(*KEY) != F.col("first"))
+    dropped = classes.join(classes.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first")), "component").where(F.struct(*KEY) != F.col("first"))
     return with_key(docs).join(saved(dropped.select(KEY).distinct(), "dropped").hint("merge"), KEY, "left_anti").select(docs.columns)
 
 

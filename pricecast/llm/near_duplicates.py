@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.llm.components import connected_components
-from pricecast.llm.documents import saved, with_key
+from pricecast.llm.documents import SMALLEST, saved, with_key
 from pricecast.llm.tokens import SHINGLE, mix, shingles, slices, text_buffers, words
 
 SIMILARITY = 0.8
@@ -208,14 +208,14 @@ def _verify(similarity: float):
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """_id, _copy, component, class_id and n_links of every row: near copies of one text share a component.
-
-    ``component`` names the class by its content; ``class_id`` is the smallest doc_id in it,
-    which different classes share where different texts share a doc_id or have none.
-    ``n_links`` counts the different texts that the row's text is like.  Links are transitive:
-    texts joined through a third are in one class.  Null and blank texts have no shingles;
-    each key is a class of its own.  Repeated rows share class and links; an empty table
-    gives an empty result.
+    """_id, _copy, component, class_id and n_links of every row: near copies of one text share a class.
+
+    ``component`` names a class by its content.  ``class_id`` is the smallest doc_id in it, or
+    a hash of ``component`` if no member has a doc_id or another class has the same smallest
+    one.  ``n_links`` counts the different texts that the row's text is like.  Links are
+    transitive: texts joined through a third are in one class.  Null and blank texts have no
+    shingles; each is a class of its own.  Repeated rows share class and links; an empty
+    table gives an empty result.
     """
     keyed = with_key(docs.select("doc_id", "text"))
     signed = saved(keyed.select("_id", "_copy", "text").mapInArrow(
@@ -236,9 +236,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     n_links = links.groupBy(F.col("a").alias("class")).agg(F.sum("n_links").alias("n_links"))
     members = signed.select("_id", "_copy", "class").distinct().join(
         joined.toDF("class", "component"), "class", "left").join(n_links, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    members = saved(members.select("_id", "_copy", "component", F.coalesce("n_links", F.lit(0)).alias("n_links")), "members")
-    names = members.groupBy("component").agg(F.min("_id").alias("class_id"))
-    named = members.join(names, "component").select("_id", "_copy", F.hex("component").alias("component"), "class_id", "n_links")
-    return keyed.select("_id", "_copy").join(named, ["_id", "_copy"], "left").select(
-        "_id", "_copy", F.coalesce("component", F.concat_ws(":", "_id", "_copy")).alias("component"),
-        F.coalesce("class_id", "_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    members = members.select("_id", "_copy", F.hex("component").alias("component"), "n_links")
+    rows = saved(keyed.select("_id", "_copy").join(members, ["_id", "_copy"], "left").select(
+        "_id", "_copy", F.coalesce("component", F.concat_ws(":", "_id", "_copy")).alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "members")
+    own = F.xxhash64("component")
+    names = rows.groupBy("component").agg(F.min(F.when(F.col("_id") != SMALLEST, F.col("_id"))).alias("least")).select(
+        "component", F.coalesce("least", own).alias("least"))
+    shared = names.groupBy("least").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    names = names.join(shared, "least", "left").select("component", F.when(F.col("n") > 1, own).otherwise(F.col("least")).alias("class_id"))
+    return rows.join(names, "component").select("_id", "_copy", "component", "class_id", "n_links")

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pricecast.llm import chat, components, decontamination, language, lines, mixing, near_duplicates, pages, privacy, quality, repeats
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
@@ -93,6 +94,14 @@ def test_every_pair_of_near_copies_counts(spark, monkeypatch):
     assert [got[k] for k in range(60)] == expected
 
 
+def test_different_texts_without_an_id_of_their_own_are_different_classes(spark):
+    rows = [(None, prose(40, 60)), (None, prose(41, 60)), (7, prose(42, 60)), (7, prose(43, 60)), (8, prose(44, 60))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_duplicates.near_duplicates(table).select("class_id").distinct().count() == 5
+    kept = corpus_pipeline.keep_one_of_each_class(spark, table, "").collect()
+    assert sorted(r["text"] for r in kept) == sorted(t for _, t in rows)
+
+
 def test_components_join_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 140)] + [(5, 5)]
     got = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
