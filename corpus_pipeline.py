@@ -33,10 +33,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of every class of near copies."""
+    """The first document of every class of near copies, once if it was delivered several times."""
     classes = near_duplicates.near_duplicates(docs)
     dropped = classes.join(classes.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first")), "component").where(F.struct(*KEY) != F.col("first"))
-    return with_key(docs).join(saved(dropped.select(KEY).distinct(), "dropped").hint("merge"), KEY, "left_anti").select(docs.columns)
+    kept = with_key(docs).join(saved(dropped.select(KEY).distinct(), "dropped").hint("merge"), KEY, "left_anti")
+    return kept.groupBy(KEY).agg(F.min(F.struct(docs.columns)).alias("row")).select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -102,6 +102,12 @@ def test_different_texts_without_an_id_of_their_own_are_different_classes(spark)
     assert sorted(r["text"] for r in kept) == sorted(t for _, t in rows)
 
 
+def test_a_document_delivered_twice_is_kept_once(spark):
+    rows = [(8, prose(44, 60)), (8, prose(44, 60)), (None, prose(45, 60)), (None, prose(45, 60)), (9, None), (9, None)]
+    kept = corpus_pipeline.keep_one_of_each_class(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame(rows[::2], "doc_id long, text string").collect()))
+
+
 def test_components_join_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 140)] + [(5, 5)]
     got = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
