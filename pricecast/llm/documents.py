@@ -36,6 +36,14 @@ def with_key(df: DataFrame, id_column: str = "doc_id", text_column: str = "text"
         "_copy", F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))))
 
 
+def with_share(rows: DataFrame, *columns: str) -> DataFrame:
+    """Add ``_share``, 1 over the number of rows that repeat ``columns``: its sum counts different ones."""
+    digest = F.xxhash64(*columns)
+    repeated = saved(rows.groupBy(digest.alias("_digest")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"), "repeated")
+    return rows.withColumn("_digest", digest).join(repeated, "_digest", "left").withColumn(
+        "_share", 1 / F.coalesce("_n", F.lit(1))).drop("_digest", "_n")
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A Parquet table of a data folder."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")

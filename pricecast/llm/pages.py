@@ -1,10 +1,11 @@
 """Extract the main text of web pages with a style tree per site.
 
 The pages of a host are merged by the path of tags and classes that leads to each block of
-text.  A place in this tree whose contents are spread over many pages of the host carries
-little information: with a content found on f of the m pages that have the place, its
-entropy is log f / log m.  Places below ``MIN_IMPORTANCE`` are cut from every page, along with
-the branches that page markup itself declares to be navigation, adverts, forms and the like.
+text.  The importance of a place in this tree is the chance that what one page has there is
+missing from another page with that place, whatever the number of pages.  Places below
+``MIN_IMPORTANCE`` are cut from every page, along with the branches that page markup itself
+declares to be navigation, adverts, forms and the like.  What stands in an ``article`` element
+is never judged by its importance, and copies of a page count once.
 """
 
 from __future__ import annotations
@@ -18,11 +19,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.llm.documents import saved
+from pricecast.llm.documents import saved, with_share
 from pricecast.llm.tokens import slices
 
 MIN_PAGES = 20  # fewer pages of a host say nothing about a place
-MIN_SHARE = 0.2  # of a host's pages; rarer places are left alone, which bounds the list per host
 MIN_IMPORTANCE = 0.2
 
 _TAG = re.compile(
@@ -51,8 +51,11 @@ def _declared_aside(name: str, attributes: dict[str, str], in_article: bool) ->
     return any(w in LABELS for v in attributes.values() for w in _WORDS.findall(v))
 
 
-def blocks(page: str) -> Iterator[tuple[int, str]]:
-    """(place in the style tree, text) of every block outside declared asides, in page order."""
+def blocks(page: str) -> Iterator[tuple[int | None, str]]:
+    """(place in the style tree, text) of every block outside declared asides, in page order.
+
+    The place is None inside an ``article`` element.
+    """
     # open elements: name, place, inside an aside, inside an article
     stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
     counts: dict[str, int] = {}
@@ -64,11 +67,11 @@ def blocks(page: str) -> Iterator[tuple[int, str]]:
             counts[name] -= 1
         del stack[depth:]
 
-    def flush(place: int) -> Iterator[tuple[int, str]]:
+    def flush(place: int) -> Iterator[tuple[int | None, str]]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            yield place, text
+            yield None if counts.get("article") else place, text
 
     def block_place() -> int:
         return next(p for n, p, *_ in reversed(stack) if n not in INLINE)
@@ -127,26 +130,28 @@ def main_text(page: str | None, unimportant: frozenset[int] = frozenset()) -> st
 def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         rows = []
-        for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
+        for host, digest, share, page in zip(*(batch[c].to_pylist() for c in ("host", "page", "_share", "html")), strict=True):
             seen: set[int] = set()
             for place, text in set(blocks(page or "")):
-                rows.append((host, place, xxhash.xxh3_64_intdigest(text) >> 1, int(place not in seen)))
-                seen.add(place)
-        columns = list(zip(*rows, strict=True)) if rows else [()] * 4
+                if place is not None:
+                    rows.append((host, digest, place, xxhash.xxh3_64_intdigest(text) >> 1, share, 0.0 if place in seen else share))
+                    seen.add(place)
+        columns = list(zip(*rows, strict=True)) if rows else [()] * 6
+        kinds = [pa.string(), *[pa.int64()] * 3, *[pa.float64()] * 2]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])], names=["host", "place", "content", "pages"])
+            [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["host", "page", "place", "content", "found", "pages"])
 
 
 def unimportant_places(pages: DataFrame) -> DataFrame:
-    """(host, places): the parts of each site's style tree that repeat over its pages."""
-    per_host = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
-    contents = pages.select("host", "html").mapInArrow(_contents, "host string, place bigint, content bigint, pages bigint")
-    spread = contents.groupBy("host", "place", "content").agg(F.count(F.lit(1)).alias("f"), F.sum("pages").alias("m"))
-    # entropy of a content that f of m pages share, averaged over the contents of a place
-    places = spread.groupBy("host", "place").agg(F.sum("m").alias("m"), F.sum(F.log("f")).alias("entropy"), F.count(F.lit(1)).alias("n"))
-    low = (F.col("m") >= MIN_PAGES) & (1 - F.col("entropy") / F.col("n") / F.log("m") < MIN_IMPORTANCE)
-    return places.where(low).join(per_host, "host").where(F.col("m") >= MIN_SHARE * F.col("n_pages")).groupBy("host").agg(
-        F.collect_list("place").alias("places"))
+    """(page, places): the parts of each page that repeat over its site."""
+    contents = saved(with_share(pages, "page").select("host", "page", "_share", "html").mapInArrow(
+        _contents, "host string, page bigint, place bigint, content bigint, found double, pages double"), "contents")
+    # f of the m pages that have the place share a content
+    spread = contents.groupBy("host", "place", "content").agg(F.round(F.sum("found")).alias("f"), F.sum("pages").alias("m"))
+    places = spread.groupBy("host", "place").agg(F.round(F.sum("m")).alias("m"), F.sum("f").alias("n"), F.sum(F.col("f") * F.col("f")).alias("common"))
+    low = (F.col("m") >= MIN_PAGES) & (1 - F.col("common") / F.col("n") / F.col("m") < MIN_IMPORTANCE)
+    repeated = saved(places.where(low).select("host", "place"), "unimportant")
+    return contents.join(repeated, ["host", "place"]).groupBy("page").agg(F.collect_set("place").alias("places"))
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +168,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     style tree; repeated rows get the same text; an empty table gives an empty result.
     """
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
-    sites = pages.select("page_id", "url", "html", host.alias("host"))
+    sites = pages.select("page_id", "url", "html", host.alias("host")).withColumn("page", F.xxhash64("host", "html"))
     cut = saved(unimportant_places(sites.where("host <> ''")), "style-tree")
     kind = pages.schema["page_id"].dataType.simpleString()
-    return sites.join(cut, "host", "left").select("page_id", "url", "html", "places").mapInArrow(_extract, f"page_id {kind}, url string, text string")
+    return sites.join(cut, "page", "left").select("page_id", "url", "html", "places").mapInArrow(_extract, f"page_id {kind}, url string, text string")

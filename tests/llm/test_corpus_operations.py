@@ -182,3 +182,14 @@ def test_main_text_leaves_out_what_surrounds_the_article():
             "<article><h1>Head  &amp; line</h1><p><b>First<br>second<p>Third &eacute;</p><div class='comments'><p>me too</p></div></article>"
             "<aside>see</aside><footer>end</footer></body></html>")
     assert pages.main_text(page) == "Head & line\n\nFirst second\n\nThird é" and pages.main_text(None) == ""
+
+
+def test_only_what_repeats_over_a_site_is_cut(spark):
+    def page(k: int) -> str:
+        rare = "<div class='x'>Read more here</div>" if k % 10 == 0 else ""
+        return f"<div class='top'>Our site</div>{rare}<h2>Part {k % 4}</h2><article><h3>Summary</h3><p>{prose(k, 9)}</p></article>"
+
+    rows = [(k, "http://a.org/x", page(k)) for k in range(1200)] + [(k, "http://b.org/x", "<p>One text</p>") for k in range(2000, 2030)]
+    got = {r["page_id"]: r["text"] for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[k] == f"Part {k % 4}\n\nSummary\n\n{prose(k, 9)}" for k in range(1200))
+    assert all(got[k] == "One text" for k in range(2000, 2030))
