@@ -8,8 +8,8 @@ whole corpus as pointwise mutual information relative to the information in e,
     disclosure(e, t) = log(p(e, t) / (p(e) p(t))) / -log p(e),
 
 which is 1 when t never occurs without e.  Words above ``GENERALISE`` are replaced by their
-kind, words above ``REMOVE`` go.  Equal surroundings count once, so copies of a text do not
-make its words look telling.
+kind, words above ``REMOVE`` go.  All counts are of different texts, so copies neither make
+words look telling nor hide those that are.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.llm.documents import saved, with_key
+from pricecast.llm.documents import saved, with_key, with_share
 from pricecast.llm.tokens import WORD_PATTERN, slices
 
 KINDS = ("email", "ip", "card", "phone")
@@ -102,29 +102,31 @@ def _surroundings(text: str) -> Iterator[tuple[str, str, list[str]]]:
 
 def _contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        rows = [row for text in batch["text"].to_pylist() if text for row in _surroundings(text)]
-        entity, context, terms = zip(*rows, strict=True) if rows else ((), (), ())
+        rows = [(copy, *row) for copy, text in zip(batch["_copy"].to_pylist(), batch["text"].to_pylist(), strict=True) if text for row in _surroundings(text)]
+        copy, entity, context, terms = zip(*rows, strict=True) if rows else ((), (), (), ())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(entity, pa.string()), pa.array(context, pa.string()), pa.array(terms, pa.list_(pa.string()))],
-            names=["entity", "context", "terms"])
+            [pa.array(copy, pa.int64()), pa.array(entity, pa.string()), pa.array(context, pa.string()), pa.array(terms, pa.list_(pa.string()))],
+            names=["_copy", "entity", "context", "terms"])
 
 
 def telling_words(docs: DataFrame) -> DataFrame:
     """(_id, _copy, terms): the words of each text that disclose some entity, with their disclosure."""
-    contexts = saved(docs.select("text").mapInArrow(_contexts, "entity string, context string, terms array<string>").distinct(), "contexts")
-    entity_counts = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    pairs = contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(
-        F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= MIN_CONTEXTS)
+    keyed = with_key(docs.select("doc_id", "text"))
+    contexts = saved(keyed.select("_copy", "text").mapInArrow(_contexts, "_copy bigint, entity string, context string, terms array<string>").distinct(), "contexts")
+    entity_counts = contexts.groupBy("entity").agg(F.countDistinct("_copy").alias("n_entity"))
+    pairs = contexts.select("entity", "context", "_copy", F.explode("terms").alias("term")).groupBy("entity", "term").agg(
+        F.countDistinct("context").alias("n_contexts"), F.countDistinct("_copy").alias("n_both")).where(F.col("n_contexts") >= MIN_CONTEXTS)
     pairs = saved(pairs.join(entity_counts, "entity"), "pairs")
     terms = F.transform(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: F.lower(F.btrim(word, F.lit(EDGE))))
-    uses = with_key(docs.select("doc_id", "text")).select("_id", "_copy", F.explode(F.array_distinct(terms)).alias("term"))
-    n_docs = docs.count()
+    shared = with_share(keyed, "_copy")
+    each = F.explode(F.array_distinct(terms)).alias("term")
+    n_texts = keyed.select("_copy").distinct().count()
     share = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
-    disclosure = 1 + F.log(share) / F.greatest(F.log(F.lit(float(max(n_docs, 1))) / F.col("n_entity")), F.lit(1e-9))
+    disclosure = 1 + F.log(share) / F.greatest(F.log(F.lit(float(max(n_texts, 1))) / F.col("n_entity")), F.lit(1e-9))
     # counted before any join, so a task sends one row per word; only telling words are looked up in the texts
-    telling = saved(uses.groupBy("term").agg(F.count(F.lit(1)).alias("n_term")).join(pairs, "term").groupBy("term").agg(
+    telling = saved(shared.select("_share", each).groupBy("term").agg(F.round(F.sum("_share")).alias("n_term")).join(pairs, "term").groupBy("term").agg(
         F.max(disclosure).alias("disclosure")).where(F.col("disclosure") >= GENERALISE), "telling-words")
-    return saved(uses.join(telling, "term").groupBy("_id", "_copy").agg(
+    return saved(keyed.select("_id", "_copy", each).join(telling, "term").groupBy("_id", "_copy").agg(
         F.collect_set(F.struct("term", "disclosure")).alias("terms")), "telling")
 
 
