@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.llm.documents import SMALLEST
+from pricecast.llm.documents import with_key
 from pricecast.llm.tokens import mix, range_hashes, running_hash, slices, text_buffers
 
 LENGTH = 100
@@ -34,8 +34,8 @@ SLICE = 2 << 20
 LEVEL = 6
 DICTIONARY_TEXTS, DICTIONARY_BYTES = 2000, 112_640  # a sample that only helps compression
 
-# one segment: document, number among texts with the same id, first byte, strings, place of the anchor, text there?
-SEGMENT = np.dtype([("id", "<i8"), ("copy", "<u2"), ("start", "<i8"), ("strings", "<u4"), ("anchor", "<u1"), ("text", "<u1")])
+# one segment: document, hash that tells apart texts with the same id, first byte, strings, place of the anchor, text there?
+SEGMENT = np.dtype([("id", "<i8"), ("copy", "<i8"), ("start", "<i8"), ("strings", "<u4"), ("anchor", "<u1"), ("text", "<u1")])
 
 
 def segments(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -204,7 +204,7 @@ def _settle(table: pa.Table, dictionary: bytes) -> pa.Table:
         run["start"], run["strings"] = start[edge], end - edge + 1
         gone.append(run)
     out = np.concatenate(gone)
-    return pa.table({"_id": out["id"], "_copy": out["copy"].astype(np.int32), "start": out["start"], "strings": out["strings"].astype(np.int64)})
+    return pa.table({"_id": out["id"], "_copy": out["copy"], "start": out["start"], "strings": out["strings"].astype(np.int64)})
 
 
 def _pack(dictionary: bytes):
@@ -255,15 +255,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text are one document delivered twice and get the same result; an empty table gives an
     empty result.
     """
-    rows = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(SMALLEST)).alias("_id"),
-                       F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(0xFFFF).cast("int").alias("_copy"))
+    rows = with_key(docs.select("doc_id", "text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(1, int(size * EXPANSION / SHARD_BYTES))
     dictionary = _dictionary(rows)
     packed = rows.select("_id", "_copy", "text").mapInArrow(_send(n_shards, dictionary), "shard int, segments binary, texts binary")
-    runs = packed.groupBy("shard").applyInArrow(lambda table: _settle(table, dictionary), "_id bigint, _copy int, start bigint, strings bigint")
+    runs = packed.groupBy("shard").applyInArrow(lambda table: _settle(table, dictionary), "_id bigint, _copy bigint, start bigint, strings bigint")
     per_text = runs.groupBy("_id", "_copy").agg(F.collect_set(F.struct("start", "strings")).alias("runs"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = rows.mapInArrow(_pack(dictionary), f"doc_id {kind}, _id bigint, _copy int, packed binary")
+    texts = rows.mapInArrow(_pack(dictionary), f"doc_id {kind}, _id bigint, _copy bigint, packed binary")
     return texts.join(per_text.hint("merge"), ["_id", "_copy"], "left").select("doc_id", "packed", "runs").mapInArrow(
         _cut(dictionary), f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

@@ -66,6 +66,16 @@ def test_repeated_bytes_match_brute_force(docs, texts):
         assert got[i] == np.frombuffer(raw, np.uint8)[~gone].tobytes()
 
 
+def test_texts_with_one_id_lose_only_their_own_repeats(spark):
+    shared, other = prose(60, 60), prose(61, 60)
+    tails = spark.range(1000).selectExpr(f"concat('{shared} x', id) a", f"concat('{other} y', id) b")
+    low = "xxhash64({0}) & 65535"
+    pair = tails.selectExpr("a", f"{low.format('a')} h").join(tails.selectExpr("b", f"{low.format('b')} h"), "h").orderBy("a", "b").first()
+    rows = [(1, shared), (7, pair["a"]), (7, pair["b"])]  # the last two have hashes that end alike
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert pair["b"].encode() in [bytes(r["kept"]) for r in got]
+
+
 def test_a_later_passage_of_lines_goes_and_the_first_stays(docs, texts):
     got = {r["doc_id"]: r for r in lines.remove_repeated_lines(docs).collect()}
     assert got[1]["text"] == texts[1] and got[2]["text"] == texts[2].split("\n")[0]
