@@ -1,9 +1,8 @@
 """Remove passages of whole lines that already occurred earlier in the corpus.
 
 A window is the shortest run of lines from (or up to) a line that holds ``MIN_WORDS`` words.
-The smallest line hash in a window is its fingerprint, so equal windows always choose the
-same line and none is missed.  Fingerprints are joined to their first position, and a match
-is extended to both sides by the windows that start and end at each line: together they
+All windows are hashed whole and joined to the first position of their content, so none is
+missed.  The windows that start and those that end at a repeated line together
 cover exactly the repeated runs of at least ``MIN_WORDS`` words.  Later runs are deleted.
 
 All steps are DataFrame functions over one short row per line.
