@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.llm import decontamination, language, lines, mixing, near_duplicates, pages, privacy, quality, repeats
+from pricecast.llm import decontamination, language, lines, mixing, near_duplicates, pages, privacy, quality, repeats, token_alignment, warc, whitening
 from pricecast.llm.documents import SMALLEST, read
+from pricecast.session import scratch_path
 
 
 def _doc_id() -> Column:
@@ -64,3 +68,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False)))
     network = language.fit_languages(docs.where(~F.col("held_out")))
     return language.identify_language(docs, network, ["doc_id", "held_out"])
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coordinates of every embedding on the 32 principal components, each with variance 1."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers, found in the folder TOKENIZER_DIR, match in every document."""
+    byte_level, sentence_pieces = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment.align_tokenizers(read(spark, data_dir, "documents"), byte_level, sentence_pieces, ["doc_id"], digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All web pages, written as WARC archives to the shared folder and read back from them."""
+    path = scratch_path(spark, "archives")
+    warc.write_pages(read(spark, data_dir, "pages"), path, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return warc.archived_pages(warc.read_archives(spark, path))
