@@ -154,6 +154,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     nearest = Window.partitionBy("file", "chunk").orderBy("at", F.col("record").isNull())
     owned = around.union(inside).select("file", "at", F.col("record").isNull().alias("inner"), F.last("record", ignorenulls=True).over(nearest).alias("record"))
     owned = owned.where("inner and at < record.next").select("file", "at", "record.*").union(cut.select("file", "at", F.col("at").alias("offset"), "next"))
+    owned = saved(owned, "split-records")  # few as a rule, which spares the other pieces a shuffle
     joined = pieces.where("at is not null").select("file", "at", "content").join(owned, ["file", "at"]).groupBy("file", "offset", "next").agg(
         F.array_sort(F.collect_list(F.struct("at", "content"))).alias("pieces"))
     joined = joined.select("file", "offset", "next", F.array_join(F.transform("pieces", lambda p: _content(p["content"])), SEPARATOR).cast("binary").alias("content"))
