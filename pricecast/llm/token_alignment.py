@@ -11,6 +11,7 @@ again at the same byte; the shift found there holds for the next stretch.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -21,7 +22,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -30,6 +31,9 @@ from pricecast.llm.documents import saved
 from pricecast.llm.tokens import slices
 
 PIECE_CHARS = 1 << 16  # longer texts are encoded in pieces of about this size
+BLOCK_BYTES = 1 << 20  # text aligned at once; one longer text is taken alone
+# how byte-level tokenizers cut a text into words before they join bytes
+WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CUT = re.compile(r"(?<=[A-Za-z0-9]) (?=[A-Za-z0-9])")
 _MARK = "▁"  # stands for a space in the pieces of the second tokenizer
 
@@ -38,7 +42,7 @@ _MARK = "▁"  # stands for a space in the pieces of the second tokenizer
 class Tokenizers:
     """A byte-level tokenizer (a), one of sentence pieces (b), and the bytes of their tokens."""
 
-    a: tokenizers.Tokenizer
+    a: tiktoken.Encoding
     b: sentencepiece.SentencePieceProcessor
     bytes_a: list[bytes]
     bytes_b: list[bytes]
@@ -48,7 +52,7 @@ class Tokenizers:
         sides: tuple[list[int], list[int]] = ([], [])
         for piece in _pieces(text):
             spelled = f" {piece}".encode()
-            ids = self.a.encode_batch_fast([f" {piece}"], add_special_tokens=False)[0].ids, self.b.encode(piece)
+            ids = self.a.encode_ordinary(f" {piece}"), self.b.encode(piece)
             for side, new, table in zip(sides, ids, (self.bytes_a, self.bytes_b), strict=True):
                 if b"".join([table[i] for i in new]) != spelled:
                     return None
@@ -66,23 +70,28 @@ def _pieces(text: str) -> Iterator[str]:
         yield text[at:]
 
 
-def _byte_level(token: str) -> bytes:
-    """Bytes of a byte-level token: printable Latin-1 characters stand for themselves, the next code points for the other bytes."""
+def _byte_level(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """Ids by bytes: printable Latin-1 characters stand for themselves, the code points from 256 for the other bytes."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     other = sorted(set(range(256)) - set(plain))
-    return bytes(ord(c) if ord(c) < 256 else other[ord(c) - 256] for c in token)
+    byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(other)}
+    return {bytes([byte[c] for c in token]): i for token, i in vocabulary.items()}
 
 
 @lru_cache(maxsize=1)
 def load(model_a: bytes, model_b: bytes) -> Tokenizers:
     """Build both tokenizers from the contents of their files, once in each Python process."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task for each core
-    a, b = tokenizers.Tokenizer.from_str(model_a.decode()), sentencepiece.SentencePieceProcessor(model_proto=model_b)
-    a.encode_special_tokens = True
-    special = {i: t.content.encode() for i, t in a.get_added_tokens_decoder().items()}
-    bytes_a = [special[i] if i in special else _byte_level(a.id_to_token(i)) for i in range(a.get_vocab_size())]
+    a, b = json.loads(model_a), sentencepiece.SentencePieceProcessor(model_proto=model_b)
+    special, vocabulary = {t["content"] for t in a["added_tokens"]}, a["model"]["vocab"]
+    merged = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in a["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids of the byte-level tokenizer do not follow the order of its merges")
+    ranks = _byte_level({t: i for t, i in vocabulary.items() if t not in special})
+    bytes_a = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        bytes_a[i] = token
     bytes_b = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace(_MARK, " ").encode() for i in range(b.get_piece_size()) for p in [b.id_to_piece(i)]]
-    return Tokenizers(a, b, bytes_a, bytes_b)
+    return Tokenizers(tiktoken.Encoding("byte level", pat_str=WORD, mergeable_ranks=ranks, special_tokens={}), b, bytes_a, bytes_b)
 
 
 def align(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -91,31 +100,42 @@ def align(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     The first result holds the pairs of tokens that end together, which close the groups;
     the second all other pairs that overlap.  Each has one row of indices for either side.
     """
-    runs: list[tuple[int, int, int]] = []
-    other: list[tuple[int, int]] = []
+    starts_a: list[int] = []
+    starts_b: list[int] = []
+    lengths: list[int] = []
+    other_a: list[int] = []
+    other_b: list[int] = []
     i = j = 0
     while i < len(a):
-        if a[i] != b[j]:
-            other.append((i, j))
-            if a[i] < b[j]:
+        end_a, end_b = a[i], b[j]
+        while end_a != end_b:
+            other_a.append(i)
+            other_b.append(j)
+            if end_a < end_b:
                 i += 1
+                end_a = a[i]
             else:
                 j += 1
-            continue
-        length = step = 1
-        while i + length < len(a) and a[i + length : i + length + step] == b[j + length : j + length + step]:
-            length += step
-            step *= 2
-        while step > 1:
-            step //= 2
-            if a[i + length : i + length + step] == b[j + length : j + length + step]:
+                end_b = b[j]
+        length = 1
+        left = len(a) - i
+        if length < left and a[i + 1] == b[j + 1]:
+            length = step = 2
+            while length < left and a[i + length : i + length + step] == b[j + length : j + length + step]:
                 length += step
-        length = min(length, len(a) - i)
-        runs.append((i, j, length))
+                step *= 2
+            while step > 1:
+                step //= 2
+                if a[i + length : i + length + step] == b[j + length : j + length + step]:
+                    length += step
+            length = min(length, left)
+        starts_a.append(i)
+        starts_b.append(j)
+        lengths.append(length)
         i, j = i + length, j + length
-    first, second, length = np.array(runs, np.int64).reshape(-1, 3).T
+    first, second, length = (np.array(x, np.int64) for x in (starts_a, starts_b, lengths))
     within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    return np.stack([np.repeat(first, length), np.repeat(second, length)]) + within, np.array(other, np.int64).reshape(-1, 2).T
+    return np.stack([np.repeat(first, length), np.repeat(second, length)]) + within, np.array([other_a, other_b], np.int64)
 
 
 def _written(ids: tuple[np.ndarray, np.ndarray], ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +164,7 @@ def _align_batches(models, keep: list[str], digest: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = load(*models.value)
         size_a, size_b = (np.array([len(t) for t in table]) for table in (both.bytes_a, both.bytes_b))
-        for batch in slices(batches, "_text"):
+        for batch in slices(batches, "_text", BLOCK_BYTES):
             coded = [both.encode(t) if t else None for t in batch["_text"].to_pylist()]
             ids = tuple(np.concatenate([np.zeros(0, np.int64), *(c[k] for c in coded if c)]) for k in (0, 1))
             n_a, n_b = (np.array([len(c[k]) if c else 0 for c in coded]) for k in (0, 1))
@@ -174,7 +194,7 @@ def _align_batches(models, keep: list[str], digest: bool):
 def align_tokenizers(docs: DataFrame, model_a: str, model_b: str, keep: list[str], text_column: str = "text", digest: bool = False) -> DataFrame:
     """Columns ``keep`` of each text, its groups of aligned tokens, and how usual its links are.
 
-    ``model_a`` is the file of a byte-level tokenizer, ``model_b`` one of sentence pieces with
+    ``model_a`` is the JSON file of a byte-level tokenizer, ``model_b`` one of sentence pieces with
     a leading space.  ``groups`` lists ids as ``a1,a2|b1;a3|b2``, or is the SHA-256 of that
     with ``digest``.  Tokens that share a byte are linked.  Over the whole corpus each pair of
     ids has a count of links; ``count_sum`` adds up those of the text's links, and ``n_best``
