@@ -17,8 +17,10 @@ from pricecast.operators import examples as ex
 from pricecast.operators import news, series
 from pricecast.operators.sentiment import term_scorer
 from pricecast.plans import inputs, model_jobs
-from pricecast.sources import load
 from pricecast.session import scratch_path
+from pricecast.sources import load
+from pricecast.sources.feeds import read_news_csv, union_feeds
+from pricecast.sources.prices import read_prices_csv
 from pricecast.sources.tables import is_committed, read_committed, write_committed
 
 STAGES = ("scored_news", "price_windows", "examples")
@@ -38,6 +40,11 @@ class Inputs:
         return cls(inputs.feeds(spark, data_dir), inputs.prices(spark, data_dir),
                    inputs.watchlist(spark, data_dir), load(spark, data_dir, "sentiment_terms"))
 
+    @classmethod
+    def from_csv(cls, news: list[DataFrame], prices: DataFrame, watchlist: DataFrame, terms: DataFrame) -> "Inputs":
+        """Feeds as read by ``read_news_csv``, one for each publisher, and prices by ``read_prices_csv``."""
+        return cls(union_feeds({f"feed{i}": feed for i, feed in enumerate(news)}), prices, watchlist, terms)
+
 
 def _build(spark: SparkSession, raw: Inputs, work_dir: str, stage: str) -> DataFrame:
     if stage == "scored_news":
@@ -78,15 +85,16 @@ def examples_table(spark: SparkSession, work_dir: str) -> DataFrame:
 def run_pipeline(spark: SparkSession, data: str | Inputs, work_dir: str, seed: int = model_jobs.SEED) -> DataFrame:
     """All four stages on the tables of ``data_dir``; returns the fit's one-row summary.
 
-    The fit's training-loss log and test predictions are kept as tables beside the
-    stage tables.
+    The fit's training-loss log, test predictions and error metrics are kept as tables
+    beside the stage tables.
     """
     run_stages(spark, data, work_dir, resume=False)
     result = model_jobs.fit(ex.feature_vectors(examples_table(spark, work_dir)), seed)
     log = spark.createDataFrame(result.loss_log, "round int, shard int, step int, loss double")
     write_committed(log, f"{work_dir}/training_loss")
     write_committed(result.predictions, f"{work_dir}/predictions")
-    return result.summary
+    write_committed(result.summary, f"{work_dir}/metrics")
+    return read_committed(spark, f"{work_dir}/metrics")
 
 
 def run_csv_pipeline(
@@ -102,12 +110,8 @@ def run_csv_pipeline(
 
     Every feed file is one feed; price files may be any number, one per series.
     """
-    from pricecast.sources.feeds import read_news_csv, union_feeds
-    from pricecast.sources.prices import read_prices_csv
-
-    feeds = union_feeds({f"feed{i}": read_news_csv(spark, p) for i, p in enumerate(news_paths)})
     watch = spark.createDataFrame([(t,) for t in tickers], "ticker string")
-    raw = Inputs(feeds, read_prices_csv(spark, price_paths), watch, terms)
+    raw = Inputs.from_csv([read_news_csv(spark, p) for p in news_paths], read_prices_csv(spark, price_paths), watch, terms)
     return run_pipeline(spark, raw, work_dir, seed)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pricecast.sources import load
+from pricecast.sources.csv_files import read_csv
 
 NEWS_COLUMNS = ["index", "headline", "url", "publisher", "timestamp", "ticker"]
 NEWS_SCHEMA = StructType([StructField(c, StringType(), True) for c in NEWS_COLUMNS])
@@ -20,14 +21,11 @@ FEEDS = {"analyst": "analyst_ratings", "partner": "partner_headlines"}
 def read_news_csv(spark: SparkSession, paths: str | Sequence[str], **options: str) -> DataFrame:
     """Read headline CSV files with a header line and the fixed six-column text schema.
 
-    Quotes inside quoted fields are doubled in these exports, so the escape character
-    defaults to a double quote; other reader options pass through.
+    A feed may come as any number of files.  Quotes inside a field are doubled, line breaks may
+    stand inside quotes, and an empty text ("") is told from a missing one; other reader options
+    pass through.
     """
-    opts = {"header": "true", "escape": '"', "multiLine": "false", "mode": "PERMISSIVE"}
-    opts.update(options)
-    return spark.read.options(**opts).schema(NEWS_SCHEMA).csv(
-        list(paths) if not isinstance(paths, str) else paths
-    )
+    return read_csv(spark, paths, NEWS_SCHEMA, **options)
 
 
 def as_news(df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from pricecast.functions.parsing import parse_price_date, ticker_from_file_name, usable
+from pricecast.sources.csv_files import read_csv
 
 PRICE_FILE_SCHEMA = StructType(
     [
@@ -30,12 +31,8 @@ def read_prices_csv(spark: SparkSession, paths: str | Sequence[str], **options:
     Each row carries ``file_name`` taken from the file it came from, so the ticker can
     be derived without a per-file loop.
     """
-    opts = {"header": "true", "mode": "PERMISSIVE"}
-    opts.update(options)
-    df = spark.read.options(**opts).schema(PRICE_FILE_SCHEMA).csv(
-        list(paths) if not isinstance(paths, str) else paths
-    )
-    return df.select(F.col("_metadata.file_name").alias("file_name"), *PRICE_FILE_SCHEMA.names)
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return read_csv(spark, paths, PRICE_FILE_SCHEMA, **options).select(file_name.alias("file_name"), *PRICE_FILE_SCHEMA.names)
 
 
 def dated_highs(prices: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@ import csv
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricecast.plans import stages
-from pricecast.sources import load
-from pricecast.sources.feeds import NEWS_COLUMNS, read_news_csv, union_feeds
+from pricecast.sources import csv_files, load
+from pricecast.sources.feeds import FEEDS, read_news_csv
 from pricecast.sources.prices import read_prices_csv
 
 
@@ -23,8 +24,7 @@ def test_news_csv_keeps_quoted_commas_and_doubled_quotes(spark, scratch):
         w.writerow(["index", "headline", "url", "publisher", "timestamp", "ticker"])
         w.writerows(rows)
     got = read_news_csv(spark, path).orderBy("index").collect()
-    # an empty field reads as NULL, quoted or not
-    assert [r.headline for r in got] == [rows[0][1], rows[1][1], None]
+    assert [r.headline for r in got] == [rows[0][1], rows[1][1], ""]
     assert [r.ticker for r in got] == ["ABC", "ABC", "abc "]
     assert got[1].timestamp == "N/A"
 
@@ -50,45 +50,43 @@ def test_price_csv_files_carry_their_names_and_null_bad_fields(spark, scratch):
     ]
 
 
-def _export(spark, data, out):
-    """Write the feed and price tables of ``data`` as CSV exports, one file per price series."""
-    news = []
-    for table in ("analyst_ratings", "partner_headlines"):
-        path = os.path.join(out, f"{table}.csv")
-        load(spark, data, table).toPandas().to_csv(path, index=False, quoting=csv.QUOTE_NONNUMERIC)
-        news.append(path)
-    prices = load(spark, data, "price_history").toPandas()
-    price_paths = []
-    for name, part in prices.groupby("file_name"):
-        path = os.path.join(out, name)
-        part.drop(columns=["file_name"]).to_csv(path, index=False)
-        price_paths.append(path)
-    return news, price_paths
+def test_every_text_survives_a_file(spark, scratch):
+    # made-up texts for the test
+    texts = [None, "", " ", " a ", "\tb", 'say "so", twice', '"', '""', "\\", 'ends \\"', "one\ntwo", "one\r\ntwo", "one\rtwo", "#no comment", "null", "NaN"]
+    rows = [(t, u) for t in texts for u in texts]
+    df = spark.createDataFrame(rows, "a string, b string")
+    csv_files.write_csv(df.repartition(3), os.path.join(scratch, "texts"))
+    assert Counter(map(tuple, csv_files.read_csv(spark, os.path.join(scratch, "texts"), df.schema).collect())) == Counter(rows)
 
 
-def test_a_run_from_csv_exports_gives_the_same_examples(spark, scratch, data_root):
+def test_named_files_carry_their_names(spark, scratch):
+    rows = [("A.csv", "2019-01-02", 1.5), ("A.csv", "2019-01-03", None), ("A.B.csv", "", 2.5), ("a +b%.csv", None, 3.5)]
+    df = spark.createDataFrame([(f, d, None, h, None, None, None, None) for f, d, h in rows],
+                               "file_name string, date string, open double, high double, low double, close double, adjClose double, volume long")
+    csv_files.write_named_csv(df, os.path.join(scratch, "prices"), "file_name")
+    assert {f for f in os.listdir(os.path.join(scratch, "prices")) if f[0] not in "._"} == {f for f, *_ in rows}
+    got = read_prices_csv(spark, os.path.join(scratch, "prices")).select("file_name", "date", "high").collect()
+    assert Counter(map(tuple, got)) == Counter(rows)
+    for name in (None, "", "..", "a/b.csv"):
+        with pytest.raises(ValueError, match="no file can be named"):
+            csv_files.write_named_csv(df.withColumn("file_name", F.lit(name).cast("string")), os.path.join(scratch, "none"), "file_name")
+    assert not os.path.exists(os.path.join(scratch, "none"))
+
+
+def test_a_run_from_csv_files_gives_the_same_examples_however_they_are_split(spark, scratch, data_root):
     data = os.path.join(data_root, "sf0.001")
-    news_paths, price_paths = _export(spark, data, scratch)
-    feeds = union_feeds({f"feed{i}": read_news_csv(spark, p) for i, p in enumerate(news_paths)})
-    tickers = [r.ticker for r in load(spark, data, "watchlist").select("ticker").distinct().collect()]
-    raw = stages.Inputs(
-        feeds,
-        read_prices_csv(spark, price_paths),
-        spark.createDataFrame([(t,) for t in tickers], "ticker string"),
-        load(spark, data, "sentiment_terms"),
-    )
-    from_csv, from_tables = os.path.join(scratch, "csv-run"), os.path.join(scratch, "table-run")
-    stages.run_stages(spark, raw, from_csv)
-    # CSV cannot tell an empty text from a missing one, so compare with that mapping
-    tables = stages.Inputs.from_folder(spark, data)
-    tables.feeds = tables.feeds.select(
-        "feed", *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in NEWS_COLUMNS]
-    )
-    stages.run_stages(spark, tables, from_tables)
+    prices = os.path.join(scratch, "prices")
+    csv_files.write_named_csv(load(spark, data, "price_history"), prices, "file_name")
     cols = ["ticker", "start_date", "target_price_7d", "news_sentiment_5d", "news_confidence_5d"]
-    a = Counter(tuple(map(str, r)) for r in stages.examples_table(spark, from_csv).select(*cols).collect())
-    b = Counter(tuple(map(str, r)) for r in stages.examples_table(spark, from_tables).select(*cols).collect())
-    assert a == b and sum(a.values()) > 0
+    rows = lambda work: Counter(tuple(map(str, r)) for r in stages.examples_table(spark, os.path.join(scratch, work)).select(*cols).collect())
+    for n in (1, 5):
+        for table in FEEDS.values():
+            csv_files.write_csv(load(spark, data, table).repartition(n), os.path.join(scratch, f"{table}-{n}"))
+        feeds = [read_news_csv(spark, os.path.join(scratch, f"{table}-{n}")) for table in FEEDS.values()]
+        raw = stages.Inputs.from_csv(feeds, read_prices_csv(spark, prices), load(spark, data, "watchlist"), load(spark, data, "sentiment_terms"))
+        stages.run_stages(spark, raw, os.path.join(scratch, f"csv-{n}"))
+    stages.run_stages(spark, data, os.path.join(scratch, "tables"))
+    assert rows("csv-1") == rows("csv-5") == rows("tables") != Counter()
 
 
 def test_header_only_and_all_junk_price_files_give_no_windows(spark, scratch):
