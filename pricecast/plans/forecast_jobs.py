@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.metrics import regression_metrics, usable_pair
 from pricecast.operators.ordering import global_position
+from pricecast.session import broadcast_if_small
 from pricecast.sources import load
 
 
@@ -42,13 +43,13 @@ def prediction_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One global position over (run, ticker, start date) is computed without a
     one-partition window; each run's index is that position less the rows of earlier
-    runs: the smallest position of each run, a table of one row per run that adaptive
-    execution measures before choosing how to join it.
+    runs: the smallest position of each run, a table of one row per run, which is joined
+    without moving the forecasts again when its size is proven small.
     """
     rows = load(spark, data_dir, "forecasts").select("run_id", "ticker", "start_date", "actual", "predicted")
     ordered = global_position(rows, ["run_id", "ticker", "start_date", "actual", "predicted"])
     firsts = ordered.groupBy("run_id").agg(F.min("position").alias("_first"))
-    out = ordered.join(firsts, "run_id")
+    out = ordered.join(broadcast_if_small(firsts), "run_id")
     return out.select(
         "run_id", (F.col("position") - F.col("_first")).alias("sample_index"), "ticker", "start_date", "actual", "predicted"
     )

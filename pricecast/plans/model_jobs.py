@@ -35,7 +35,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def seeded_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training examples in a seeded random order, numbered 1..n_train without gaps."""
     train = train_test_split(spark, data_dir).where(F.col("split") == "train").select("ticker", "start_date")
-    return ordering.seeded_shuffle(train, SEED).select("ticker", "start_date", "position")
+    return ordering.seeded_shuffle(train.select("ticker", "start_date"), SEED).select("ticker", "start_date", "position")
 
 
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pricecast.plans.sql_parts import FEEDS, SCORED, STAMPS, TIMED, term_scores
 from pricecast.session import scratch_path
 from pricecast.sources import load
 from pricecast.sources.feeds import NEWS_COLUMNS
-from pricecast.sources.tables import read_committed, write_committed
+from pricecast.sources.tables import split_by_reason
 
 # --- stacking, filtering, parsing ----------------------------------------------------
 
@@ -97,7 +97,7 @@ SELECT headline, "timestamp", ticker, sentiment_score, sentiment_label FROM scor
 def headline_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watched headlines numbered 1..n by ticker, then time (NULL times first)."""
     ordered = global_position(
-        inputs.watched_news(spark, data_dir),
+        inputs.watched_news(spark, data_dir).select("ticker", "timestamp", "headline"),
         [F.col("ticker").asc_nulls_first(), F.col("timestamp").asc_nulls_first(), F.col("headline").asc_nulls_first()],
     )
     return ordered.select("position", "ticker", "timestamp", "headline")
@@ -140,15 +140,11 @@ def headline_reason() -> F.Column:
 def quarantine_bad_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split feed rows into clean rows and quarantined rows with the reason they failed.
 
-    Both parts are written as tables under the shared folder; the quarantined part is
-    returned.
+    Both parts are written in one pass, as the two partitions of a table under the shared
+    folder; the quarantined part is returned.
     """
-    checked = inputs.feeds(spark, data_dir).withColumn("reason", headline_reason()).persist()
-    out = scratch_path(spark, "headline-quarantine")
-    write_committed(checked.where(F.col("reason").isNull()).select("feed", *NEWS_COLUMNS), f"{out}/clean")
-    write_committed(checked.where(F.col("reason").isNotNull()).select("feed", "index", "reason"), f"{out}/quarantined")
-    checked.unpersist()
-    return read_committed(spark, f"{out}/quarantined")
+    checked = split_by_reason(inputs.feeds(spark, data_dir), headline_reason(), scratch_path(spark, "headline-quarantine"))
+    return checked.where("quarantined").select("feed", "index", "reason")
 
 
 QUARANTINE_BAD_HEADLINES_SQL = (

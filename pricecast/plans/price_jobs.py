@@ -10,7 +10,7 @@ from pricecast.operators import daily, series
 from pricecast.plans import inputs
 from pricecast.session import scratch_path
 from pricecast.sources.prices import dated_highs
-from pricecast.sources.tables import read_committed, write_committed
+from pricecast.sources.tables import split_by_reason
 
 # DuckDB: price rows with ticker, parsed date and usable high, and the gap-filled series.
 PRICE_ROWS = r"""
@@ -248,15 +248,11 @@ def price_reason() -> F.Column:
 def quarantine_bad_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split price rows into clean rows and quarantined rows with the reason they failed.
 
-    Both parts are written as tables under the shared folder; the quarantined part is
-    returned as (file_name, raw date text, reason).
+    Both parts are written in one pass, as the two partitions of a table under the shared
+    folder; the quarantined part is returned as (file_name, raw date text, reason).
     """
-    checked = inputs.prices(spark, data_dir).withColumn("reason", price_reason()).persist()
-    out = scratch_path(spark, "price-quarantine")
-    write_committed(checked.where(F.col("reason").isNull()).drop("reason"), f"{out}/clean")
-    write_committed(checked.where(F.col("reason").isNotNull()).select("file_name", "date", "reason"), f"{out}/quarantined")
-    checked.unpersist()
-    return read_committed(spark, f"{out}/quarantined")
+    checked = split_by_reason(inputs.prices(spark, data_dir), price_reason(), scratch_path(spark, "price-quarantine"))
+    return checked.where("quarantined").select("file_name", "date", "reason")
 
 
 QUARANTINE_BAD_PRICE_ROWS_SQL = r"""

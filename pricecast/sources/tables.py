@@ -40,6 +40,16 @@ def write_committed(df: DataFrame, path: str, key: str = DEFAULT_KEY, partition_
     return attempt
 
 
+def split_by_reason(rows: DataFrame, reason: F.Column, path: str) -> DataFrame:
+    """Write ``rows`` with the ``reason`` they failed, good and bad ones in a folder each, and read them back.
+
+    ``quarantined`` tells the two parts apart; reading one of them skips the other's files.
+    """
+    checked = rows.withColumn("reason", reason).withColumn("quarantined", F.col("reason").isNotNull())
+    attempt = write_committed(checked, path, partition_by=["quarantined"])
+    return rows.sparkSession.read.schema(checked.schema).parquet(f"{path}/{attempt}")
+
+
 def commits(spark: SparkSession, path: str) -> DataFrame | None:
     """All commit records of a table path, or None when nothing was ever committed."""
     try:
