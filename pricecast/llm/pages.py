@@ -4,7 +4,8 @@ The pages of a host are merged by the path of tags and classes that leads to eac
 text.  The importance of a place in this tree is the chance that what one page has there is
 missing from another page with that place, whatever the number of pages.  Places below
 ``MIN_IMPORTANCE`` are cut from every page, along with the branches that page markup itself
-declares to be navigation, adverts, forms and the like.  What stands in an ``article`` element
+declares to be navigation, adverts, forms and the like.  An element around the article is
+never such a branch, whatever its name.  What stands in an ``article`` element
 is never judged by its importance, and copies of a page count once.
 """
 
@@ -38,7 +39,13 @@ LABELS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice popup modal "
     "newsletter subscribe subscription signup login social share sharing sidebar widget widgets menu navigation nav navbar breadcrumb breadcrumbs "
     "pagination pager footer comment comments disqus replies related recommended recommendations complementary contentinfo search alert dialog toolbar".split())
+ADVERTS = set("ad ads advert adverts advertisement advertising sponsored promo".split())
+# words that make a name speak of something else's part, as in has-sidebar
+MODIFIERS = set("has have with without no not is show hide".split())
+# parts of a text, which an article may mark as notices or related terms
+TEXT = set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre figure figcaption caption".split())
 _WORDS = re.compile(r"[a-z]+")
+_EDGE = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style)\b.*?(?:</(?P=raw)\b|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)", re.S | re.I)
 
 
 def _declared_aside(name: str, attributes: dict[str, str], in_article: bool) -> bool:
@@ -46,9 +53,42 @@ def _declared_aside(name: str, attributes: dict[str, str], in_article: bool) ->
         return True
     if not in_article and (name == "header" or "header" in attributes.values()):
         return True
-    if name in ("html", "body", "main", "article"):
+    if name in ("html", "body", "main", "article") or name in INLINE:
         return False
-    return any(w in LABELS for v in attributes.values() for w in _WORDS.findall(v))
+    labels = ADVERTS if in_article and name in TEXT else LABELS
+    names = [set(_WORDS.findall(n)) for v in attributes.values() for n in v.split()]
+    return any(words & labels and not words & MODIFIERS for words in names)
+
+
+def _around_article(page: str) -> set[int]:
+    """Where the elements begin that hold the page's article.
+
+    That is its longest ``article`` element, inside ``main`` if there is one, or else its longest
+    ``main``, or the first ``h1`` outside menus and page headers.  An element that is never
+    closed reaches to the end of the page.
+    """
+    opened: dict[str, list[int]] = {}
+    spans: list[tuple[int, int, str]] = []
+    heading, parts = None, 0
+    for tag in _EDGE.finditer(page):
+        name = (tag["name"] or "").lower()
+        if not name or name in VOID or name in INLINE:
+            continue
+        part = name == "header" or name in ASIDE and name != "form"
+        if not tag["end"]:
+            opened.setdefault(name, []).append(tag.start())
+            parts += part
+            if name == "h1" and not parts and heading is None:
+                heading = tag.start()
+        elif opened.get(name):
+            spans.append((opened[name].pop(), tag.start(), name))
+            parts -= part
+    spans += [(at, len(page), name) for name, starts in opened.items() for at in starts]
+    longest = lambda name, low=0, high=len(page): max((s for s in spans if s[2] == name and low <= s[0] < high), key=lambda s: s[1] - s[0], default=None)
+    main = longest("main")
+    core = longest("article", *main[:2]) or main if main else longest("article")
+    at = core[0] if core else heading
+    return {low for low, high, _ in spans if at is not None and low <= at < high}
 
 
 def blocks(page: str) -> Iterator[tuple[int | None, str]]:
@@ -61,6 +101,8 @@ def blocks(page: str) -> Iterator[tuple[int | None, str]]:
     counts: dict[str, int] = {}
     pieces: list[str] = []
     at = 0
+    last = page.rfind(">")
+    around: set[int] | None = None
 
     def close(depth: int) -> None:
         for name, *_ in stack[depth:]:
@@ -77,7 +119,7 @@ def blocks(page: str) -> Iterator[tuple[int | None, str]]:
         return next(p for n, p, *_ in reversed(stack) if n not in INLINE)
 
     while at < len(page):
-        tag = _TAG.search(page, at)
+        tag = _TAG.search(page, at) if at <= last else None
         if not stack[-1][2]:
             pieces.append(page[at : tag.start() if tag else len(page)])
         if tag is None:
@@ -93,7 +135,7 @@ def blocks(page: str) -> Iterator[tuple[int | None, str]]:
             yield from flush(block_place())
         if tag["end"]:
             if counts.get(name):
-                close(max(i for i, e in enumerate(stack) if e[0] == name) if stack[-1][0] != name else len(stack) - 1)
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name))
             continue
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
@@ -116,13 +158,17 @@ def blocks(page: str) -> Iterator[tuple[int | None, str]]:
         if name not in INLINE or attributes:
             place = xxhash.xxh3_64_intdigest(f"{place} {name} {attributes.get('class', '')}") >> 1
         in_article = in_article or name in ("article", "main")
-        stack.append((name, place, aside or _declared_aside(name, attributes, in_article), in_article))
+        if not aside and _declared_aside(name, attributes, in_article):
+            if around is None:
+                around = _around_article(page)
+            aside = tag.start() not in around
+        stack.append((name, place, aside, in_article))
         counts[name] = counts.get(name, 0) + 1
     yield from flush(block_place())
 
 
 def main_text(page: str | None, unimportant: frozenset[int] = frozenset()) -> str:
-    """Blocks of a page joined by empty lines; if there is an article, only what it holds."""
+    """Blocks of a page joined by empty lines, without declared asides and unimportant places."""
     found = list(blocks(page or ""))
     return "\n\n".join(text for place, text in found if place not in unimportant)
 

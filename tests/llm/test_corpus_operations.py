@@ -5,6 +5,7 @@ name clashes with one used inside.
 """
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -202,6 +203,27 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert pages.main_text(page) == "Head & line\n\nFirst second\n\nThird é" and pages.main_text(None) == ""
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "form action='/'", "div class='sidebar-content-wrap'", "section id='notice'"])
+@pytest.mark.parametrize("article", ["article", "main", "div"])
+def test_what_is_around_the_article_is_never_cut(wrapper, article):
+    teaser = "<div class='related-posts'><article>More</article></div>" if article != "div" else ""
+    page = (f"<body><nav><h1>Site</h1></nav><{wrapper}><{article}><h1>Head</h1><p>First.</p><p>A <span class='related-term'>word</span> here</p></{article}>"
+            f"{teaser}<form>Sign up</form></{wrapper.split()[0]}><div class='site-footer'>end</div></body>")
+    assert pages.main_text(page) == "Head\n\nFirst.\n\nA word here"
+
+
+def test_an_article_keeps_its_own_notices():
+    page = "<p class='notice'>Cookies!</p><article><p class='notice'>Take care.</p><div class='notice'>Cookies!</div><p class='ad'>Buy</p><p>Text</p></article>"
+    assert pages.main_text(page) == "Take care.\n\nText"
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a href='", "<div class=ad>", "<b>x</i>", "<!-- ", "<p><b>", "<div><a><b></a>", "<script>", "<form><h1>"])
+def test_broken_markup_takes_linear_time(broken):
+    began = time.process_time()
+    pages.main_text(broken * (1_000_000 // len(broken)))
+    assert time.process_time() - began < 20
+
+
 def test_only_what_repeats_over_a_site_is_cut(spark):
     def page(k: int) -> str:
         rare = "<div class='x'>Read more here</div>" if k % 10 == 0 else ""
