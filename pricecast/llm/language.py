@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pricecast.llm.documents import saved
 from pricecast.llm.tokens import slices, text_buffers
+from pricecast.session import broadcast_if_small
 
 WINDOW = 128  # bytes
 FILTERS = 8  # of each width
 TRAIN_TEXTS = 1500  # labelled texts per language used for training
+HASH_STEPS = 64  # classes of hashes for each doubling of their size
 TRAIN_WINDOWS = 4  # windows taken from each of them
 EPOCHS, BATCH, RATE = 12, 128, 0.01
 SEED = 11
@@ -136,9 +139,19 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", label_column:
         F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     size, n = F.length("text"), F.lit(TRAIN_WINDOWS)
     pieces = F.transform(F.sequence(F.lit(0), n - 1), lambda k: F.substring("text", F.floor(k * size / n).cast("int") + 1, F.lit(WINDOW)))
-    ranked = rows.select("label", F.xxhash64("text").alias("h"), F.array_distinct(pieces).alias("pieces")).withColumn(
-        "nth", F.row_number().over(Window.partitionBy("label").orderBy("h", "pieces"))).where(F.col("nth") <= TRAIN_TEXTS)
-    sample = ranked.select("label", F.explode("pieces").alias("piece")).orderBy("label", F.xxhash64("piece")).toArrow()
+    h = F.xxhash64("text")
+    # counts by size of hash tell below which size a label has enough texts; only those are compared
+    step = F.floor(HASH_STEPS * F.log2(h.cast("double") + 2.0**63 + 1))
+    sizes = rows.groupBy("label", step.alias("step")).agg(F.count(F.lit(1)).alias("n"))
+    lower = Window.partitionBy("label").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = sizes.withColumn("lower", F.coalesce(F.sum("n").over(lower), F.lit(0))).where(F.col("lower") < TRAIN_TEXTS)
+    limits = wanted.groupBy(F.col("label").alias("of")).agg(F.max("step").alias("most"))
+    few = rows.join(broadcast_if_small(saved(limits, "label-limits")), (F.col("label") == F.col("of")) & (step <= F.col("most")))
+    few = few.groupBy("label", h.alias("h"), F.array_distinct(pieces).alias("pieces")).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("label").orderBy("h", "pieces").rowsBetween(Window.unboundedPreceding, -1)
+    few = few.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).where(F.col("before") < TRAIN_TEXTS)
+    copies = F.array_repeat("pieces", F.least("n", TRAIN_TEXTS - F.col("before")).cast("int"))
+    sample = few.select("label", F.explode(F.flatten(copies)).alias("piece")).orderBy("label", F.xxhash64("piece")).toArrow()
     if not sample.num_rows:
         return None
     label = np.array(sample["label"].to_pylist())
