@@ -3,8 +3,12 @@
 A write goes to a fresh ``attempt-<id>`` folder under the table path.  Only after Spark
 has finished writing it is a one-line commit record appended to ``_commits``.  Readers
 follow the newest commit record, so an attempt cut short by a stopped job is never read,
-and an earlier version stays readable until a newer one is complete.  Nothing is
-deleted: an abandoned attempt stays on disk for an operator to inspect.
+and an earlier version stays readable until a newer one is complete.
+
+A run that writes a table over and over keeps it small.  Every ``COMPACT_EVERY`` commits it sums
+up the commit log in one record file, and it deletes the log files and attempts that it wrote
+itself and that have been out of use for ``RETENTION_SECONDS``, so a reader that started on
+them can finish.  What another run wrote stays on disk, as does an abandoned attempt.
 
 Keyed commits (``key``) let one path hold several independently committed parts, such
 as the micro-batches of a stream, where a replayed batch must replace, not add to,
@@ -14,7 +18,9 @@ the first delivery.
 from __future__ import annotations
 
 import json
+import time
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +31,21 @@ from pyspark.sql.window import Window
 # Commits are numbered in sequence, so their order does not hang on any machine's clock.
 COMMIT_SCHEMA = "key string, attempt string, seq bigint, schema string, buckets int"
 DEFAULT_KEY = "table"
+COMPACT_EVERY = 50
+RETENTION_SECONDS = 3600.0
+
+
+@dataclass
+class _Written:
+    """Folders that this run wrote under one table path, and since when they are out of use."""
+
+    logs: list[str] = field(default_factory=list)
+    attempts: dict[str, str] = field(default_factory=dict)  # folder by attempt
+    unused: dict[str, float] = field(default_factory=dict)
+    since_summary: int = 0
+
+
+_WRITTEN: dict[str, _Written] = {}
 
 
 def write_committed(df: DataFrame, path: str, key: str = DEFAULT_KEY, partition_by: list[str] | None = None) -> str:
@@ -35,11 +56,44 @@ def write_committed(df: DataFrame, path: str, key: str = DEFAULT_KEY, partition_
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path}/{attempt}")
-    record = spark.createDataFrame([(key, attempt, next_seq(spark, path), df.schema.json(), None)], COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").json(f"{path}/_commits")
+    _commit(spark, path, attempt, attempt, [(key, attempt, next_seq(spark, path), df.schema.json(), None)])
     return attempt
 
 
+def _log(records: DataFrame, path: str) -> str:
+    """Write commit records as one file in a folder of their own."""
+    folder = f"_commits/log-{uuid.uuid4().hex}"
+    records.coalesce(1).write.mode("errorifexists").json(f"{path}/{folder}")
+    return folder
+
+
+def _commit(spark: SparkSession, path: str, attempt: str, folder: str, records: list[tuple]) -> None:
+    """Make an attempt, which lies in ``folder``, the newest version of the records' keys."""
+    own = _WRITTEN.setdefault(path, _Written())
+    own.attempts[attempt] = folder
+    own.logs.append(_log(spark.createDataFrame(records, COMMIT_SCHEMA), path))
+    own.since_summary += 1
+    if own.since_summary >= COMPACT_EVERY:
+        _compact(spark, path, own)
+
+
+def _compact(spark: SparkSession, path: str, own: _Written) -> None:
+    """Sum up the log, and delete what this run wrote and nobody has needed for a while."""
+    newest = _newest(commits(spark, path)).persist()
+    in_use = {r["attempt"] for r in newest.select("attempt").distinct().collect()}
+    summary = _log(newest, path)
+    newest.unpersist()
+    now = time.monotonic()
+    for folder in [*own.logs, *(f for a, f in own.attempts.items() if a not in in_use)]:
+        own.unused.setdefault(folder, now)
+    files = spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    for folder in [f for f, since in own.unused.items() if since <= now - RETENTION_SECONDS]:
+        files.delete(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{folder}"), True)
+        del own.unused[folder]
+    own.attempts = {a: f for a, f in own.attempts.items() if a in in_use}
+    own.logs, own.since_summary = [summary], 0
+
+
 def split_by_reason(rows: DataFrame, reason: F.Column, path: str) -> DataFrame:
     """Write ``rows`` with the ``reason`` they failed, good and bad ones in a folder each, and read them back.
 
@@ -53,7 +107,7 @@ def split_by_reason(rows: DataFrame, reason: F.Column, path: str) -> DataFrame:
 def commits(spark: SparkSession, path: str) -> DataFrame | None:
     """All commit records of a table path, or None when nothing was ever committed."""
     try:
-        df = spark.read.schema(COMMIT_SCHEMA).json(f"{path}/_commits")
+        df = spark.read.schema(COMMIT_SCHEMA).json(f"{path}/_commits/log-*")
         df.schema  # resolves the path
         return df
     except AnalysisException:
@@ -66,13 +120,18 @@ def next_seq(spark: SparkSession, path: str) -> int:
     return 1 + (log.agg(F.max("seq")).first()[0] or 0) if log is not None else 1
 
 
+def _newest(log: DataFrame) -> DataFrame:
+    """The newest record of each key; of two writers that took the same number, all readers follow the same one."""
+    order = Window.partitionBy("key").orderBy(F.desc("seq"), F.desc("attempt"))
+    return log.withColumn("_r", F.row_number().over(order)).where("_r = 1").drop("_r")
+
+
 def latest_attempts(spark: SparkSession, path: str) -> dict[str, str]:
     """Newest committed attempt per key.  The commit log holds one short row per write."""
     log = commits(spark, path)
     if log is None:
         return {}
-    newest = log.withColumn("_r", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("seq"))))
-    return {r["key"]: r["attempt"] for r in newest.where("_r = 1").select("key", "attempt").collect()}
+    return {r["key"]: r["attempt"] for r in _newest(log).select("key", "attempt").collect()}
 
 
 def is_committed(spark: SparkSession, path: str, key: str = DEFAULT_KEY) -> bool:
@@ -136,7 +195,7 @@ def write_buckets(df: DataFrame, path: str, buckets: list[int], cols: list[str],
     out.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{path}/attempt={attempt}")
     schema = df.schema.json()
     records = [(TABLE_RECORD, attempt, seq, schema, n_buckets), *((f"bucket-{b}", attempt, seq, None, None) for b in buckets)]
-    spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{path}/_commits")
+    _commit(spark, path, attempt, f"attempt={attempt}", records)
 
 
 def bucketed_schema(spark: SparkSession, path: str) -> tuple[StructType, int] | None:

@@ -3,7 +3,8 @@ import os
 import pytest
 
 from pricecast.plans import stages
-from pricecast.sources.tables import is_committed, read_all_keys, read_committed, write_committed
+from pricecast.sources import tables
+from pricecast.sources.tables import is_committed, read_all_keys, read_buckets, read_committed, touched_buckets, write_buckets, write_committed
 
 
 def test_only_committed_attempts_are_read(spark, scratch):
@@ -43,8 +44,6 @@ def test_resume_skips_complete_stages_and_redoes_partial_ones(spark, scratch, da
 
 
 def test_bucketed_upserts_rewrite_only_touched_buckets(spark, scratch):
-    from pricecast.sources.tables import read_buckets, touched_buckets, write_buckets
-
     path = f"{scratch}/b"
     rows = spark.createDataFrame([(f"T{i}", i) for i in range(40)], "ticker string, v int")
     write_buckets(rows, path, touched_buckets(rows, ["ticker"], 8), ["ticker"], 8)
@@ -75,3 +74,40 @@ def test_daily_high_upserts_are_order_free_and_idempotent(spark, scratch):
     assert results[0] == results[1] == results[2]
     import datetime as dt
     assert results[0] == [("A", dt.date(2024, 1, 1), 11.0, 2), ("A", dt.date(2024, 1, 2), None, 1), ("B", dt.date(2024, 1, 1), 5.0, 1)]
+
+
+def test_a_table_written_over_and_over_stays_small(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 4)
+    monkeypatch.setattr(tables, "RETENTION_SECONDS", 0.0)
+    path = os.path.join(scratch, "often")
+    rows = lambda n: spark.createDataFrame([(f"T{i}", n) for i in range(20)], "ticker string, v int")
+    foreign = os.path.join(path, "attempt=left-by-another-run")
+    os.makedirs(foreign)
+    for n in range(13):
+        buckets = touched_buckets(rows(n), ["ticker"], 4) if n % 5 == 0 else [0]
+        write_buckets(rows(n).where(tables.bucket_of(["ticker"], 4).isin(buckets)), path, buckets, ["ticker"], 4)
+        if n == 11:
+            reader = read_buckets(spark, path)  # starts before the next summary
+    assert len(os.listdir(os.path.join(path, "_commits"))) <= 5 and os.path.exists(foreign)
+    assert len([f for f in os.listdir(path) if f.startswith("attempt=")]) <= 7
+    found = {r["v"] for r in read_buckets(spark, path).collect()}
+    assert found == {10, 12} and {r["v"] for r in reader.collect()} == {10, 11}
+
+
+def test_what_was_just_replaced_stays_for_its_readers(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    path = os.path.join(scratch, "kept")
+    write_committed(spark.range(3), path)
+    reader = read_committed(spark, path)
+    for n in range(5):
+        write_committed(spark.range(n), path)
+    assert reader.count() == 3 and read_committed(spark, path).count() == 4
+
+
+def test_each_batch_of_a_summed_up_log_is_read(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 3)
+    monkeypatch.setattr(tables, "RETENTION_SECONDS", 0.0)
+    path = os.path.join(scratch, "batches")
+    for n in range(8):
+        write_committed(spark.range(n, n + 1), path, key=f"batch-{n}")
+    assert sorted(r["id"] for r in read_all_keys(spark, path).collect()) == list(range(8))
