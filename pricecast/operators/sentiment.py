@@ -10,17 +10,13 @@ texts) to one with ``headline, label, polarity, score``.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from pricecast.functions.text import confidence, label_of, polarity, words
 
 SCORE_COLUMNS = ["headline", "label", "polarity", "score"]
-TextScorer = Callable[[DataFrame], DataFrame]
 
 # Up to this many terms, the list is compiled into the row expression (no shuffle);
 # a longer list is matched with a join.
@@ -132,16 +128,6 @@ def _word_pattern(terms: list[str]) -> str | None:
     return r"(?<!\p{L})(?:" + "|".join(re.escape(t) for t in kept) + r")(?!\p{L})"
 
 
-class ModelScorer(Scorer):
-    """Scores distinct headline texts with a function from a DataFrame of texts to scores."""
-
-    def __init__(self, score_texts: TextScorer):
-        self._fn = score_texts
-
-    def score_texts(self, headlines: DataFrame) -> DataFrame:
-        return self._fn(headlines)
-
-
 def term_scorer(terms: DataFrame) -> Scorer:
     """The term-list scorer (see ``TermScorer``)."""
     return TermScorer(terms)
@@ -150,55 +136,3 @@ def term_scorer(terms: DataFrame) -> Scorer:
 def score_distinct(df: DataFrame, scorer: Scorer) -> DataFrame:
     """One scored row per distinct non-NULL headline of ``df``."""
     return scorer.score_texts(distinct_headlines(df))
-
-
-# --- batched model adapter -------------------------------------------------------------
-
-LABEL_SCHEMA = StructType([StructField("label", StringType()), StructField("score", DoubleType())])
-
-# Model loaders are cached per Python worker so a model loads once, not once per batch.
-_LOADED: dict[str, Callable] = {}
-
-
-def classifier_scorer(
-    load_model: Callable[[], Callable[[list[str]], tuple[list[str], list[float]]]],
-    key: str,
-    labels_to_polarity: dict[str, int] | None = None,
-    batch_size: int = 64,
-) -> Scorer:
-    """Score headlines with a text classifier through an iterator pandas UDF.
-
-    ``load_model`` returns a function from a list of texts to their top labels and
-    confidences; it runs once per Python worker (cached under ``key``).  Texts are sent
-    in Arrow batches and then in ``batch_size`` chunks to the model.  Labels map to
-    polarities through ``labels_to_polarity`` (bullish 1, bearish -1, others 0 by default).
-    """
-    to_pol = labels_to_polarity or {"bullish": 1, "bearish": -1, "positive": 1, "negative": -1}
-
-    @F.pandas_udf(LABEL_SCHEMA)
-    def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = _LOADED.get(key)
-        if model is None:
-            model = _LOADED[key] = load_model()
-        for texts in batches:
-            out_l: list[str] = []
-            out_s: list[float] = []
-            items = texts.tolist()
-            for i in range(0, len(items), batch_size):
-                labels, scores = model(items[i : i + batch_size])
-                out_l.extend(labels)
-                out_s.extend(float(s) for s in scores)
-            yield pd.DataFrame({"label": out_l, "score": out_s})
-
-    mapping = F.create_map(*[x for k, v in to_pol.items() for x in (F.lit(k.lower()), F.lit(v))])
-
-    def score(headlines: DataFrame) -> DataFrame:
-        out = headlines.select("headline", classify("headline").alias("_r"))
-        return out.select(
-            "headline",
-            F.col("_r.label").alias("label"),
-            F.coalesce(F.try_element_at(mapping, F.lower("_r.label")), F.lit(0)).cast("int").alias("polarity"),
-            F.col("_r.score").alias("score"),
-        )
-
-    return ModelScorer(score)

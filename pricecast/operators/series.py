@@ -114,6 +114,37 @@ def price_windows(prices: DataFrame) -> DataFrame:
     return label_windows(forward_windows(fill_calendar_gaps(daily_highs(prices))))
 
 
+def changed_window_starts(daily: DataFrame, changed: DataFrame) -> DataFrame:
+    """(ticker, start_date) of every labelled window that a change of some days can alter.
+
+    ``daily`` holds all highs after the change and ``changed`` the (ticker, date) pairs that were
+    added or restated.  A day lies in the windows that start up to 30 days before it and is the
+    target of one more, so a late row concerns 32 windows.  A day before all others also opens
+    the windows that start between it and the next known day.
+    """
+    ticker = Window.partitionBy("ticker")
+    known = F.when(F.col("_changed").isNull(), F.col("date"))
+    marked = daily.join(changed.select("ticker", "date").distinct().withColumn("_changed", F.lit(True)), ["ticker", "date"], "left").select(
+        "ticker", "date", "_changed", F.min("date").over(ticker).alias("_first"), F.min(known).over(ticker).alias("_known"))
+    last = F.when(F.col("date") < F.col("_known"), F.date_sub("_known", 1)).otherwise(F.col("date"))
+    starts = F.sequence(F.greatest("_first", F.date_sub("date", TARGET_OFFSET)), last)
+    return marked.where("_changed").select("ticker", F.explode(starts).alias("start_date")).distinct()
+
+
+def windows_at(daily: DataFrame, starts: DataFrame) -> DataFrame:
+    """The labelled windows that start on the given (ticker, start_date) days.
+
+    Only the days between the first and the last of a ticker's windows are looked at.
+    """
+    bounds = starts.groupBy("ticker").agg(F.min("start_date").alias("_from"), F.date_add(F.max("start_date"), TARGET_OFFSET).alias("_to"))
+    near = daily.join(bounds, "ticker").withColumn("_last", F.max("date").over(Window.partitionBy("ticker")))
+    edges = F.array("_from", F.least("_to", "_last"))  # days without a row of their own still belong to the calendar
+    days = near.where(F.col("date").between(F.col("_from"), F.col("_to"))).select("ticker", "date", "high").union(
+        near.select("ticker", "_to", "_from", "_last").distinct().select("ticker", F.explode(edges).alias("date"), F.lit(None).cast("double")))
+    series = fill_calendar_gaps(days.groupBy("ticker", "date").agg(F.max("high").alias("high")))
+    return label_windows(forward_windows(series)).join(starts, ["ticker", "start_date"], "left_semi")
+
+
 def upcoming_windows(prices: DataFrame) -> DataFrame:
     """``price_windows`` plus, per ticker, the window of the next weekday, whose high is not known yet.
 

@@ -79,25 +79,27 @@ def price_window_stream(prices: DataFrame, daily_path: str, windows_path: str, c
     """Maintain the labelled windows table as price rows arrive.
 
     Each micro-batch is merged into the daily-high table (idempotent upsert), then the
-    windows of every ticker the batch touched are rebuilt from that table and replace
-    the ticker's earlier windows.  A restated or late row therefore reaches every
-    window whose days or target it changes.  Both tables are bucketed by ticker, and a
-    batch reads and rewrites only the buckets of its tickers.
+    windows that its days can alter, 32 for a late or restated row, are built again and
+    replace the earlier ones.  What they are follows from the merged table and the batch
+    alone, so a batch that is replayed after a stop gives the same result.  Both tables are
+    bucketed by ticker, and a batch reads and rewrites only the buckets of its tickers.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         buckets = daily.upsert_daily_highs(daily_path, batch)
-        touched = dated_highs(batch).select("ticker").distinct()
+        changed = dated_highs(batch).select("ticker", "date").distinct()
         state = read_buckets(spark, daily_path, buckets)
         if state is not None:
-            highs = state.join(touched, "ticker", "left_semi").select("ticker", "date", "high").repartition("ticker")
-            rebuilt = series.label_windows(series.forward_windows(series.fill_calendar_gaps(highs)))
+            highs = state.join(changed.select("ticker").distinct(), "ticker", "left_semi").select("ticker", "date", "high")
+            starts = series.changed_window_starts(highs, changed).persist()
+            rebuilt = series.windows_at(highs, starts)
             current = read_buckets(spark, windows_path, buckets)
             if current is not None:
-                rebuilt = current.join(touched, "ticker", "left_anti").unionByName(rebuilt)
+                rebuilt = current.join(starts, ["ticker", "start_date"], "left_anti").select(rebuilt.columns).unionByName(rebuilt)
             write_buckets(rebuilt, windows_path, buckets, ["ticker"])
+            starts.unpersist()
         batch.unpersist()
 
     return _run(prices.writeStream.foreachBatch(each), checkpoint, available_now)

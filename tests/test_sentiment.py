@@ -86,29 +86,3 @@ def test_inline_and_join_matching_agree(spark):
     inline = sorted(map(tuple, TermScorer(terms).score_rows(df).select(*cols).fillna("~").collect()))
     joined = sorted(map(tuple, TermScorer(terms, max_inline=0).score_rows(df).select(*cols).fillna("~").collect()))
     assert inline == joined
-
-
-def test_classifier_path_scores_each_distinct_text_with_the_model(spark):
-    from pricecast.operators.sentiment import classifier_scorer
-
-    # a made-up model for the test: long texts are bullish, short ones bearish
-    def load():
-        def run(texts):
-            return (["bullish" if len(t) > 10 else "Bearish" for t in texts], [len(t) / 100 for t in texts])
-
-        return run
-
-    scorer = classifier_scorer(load, key="test-length-model", batch_size=2)
-    heads = ["a fairly long headline", "short", "short", None, "another long one here"]
-    df = spark.createDataFrame([(h,) for h in heads], "headline string")
-    got = {r.headline: (r.label, r.polarity, r.score) for r in score_distinct(df, scorer).collect()}
-    assert got == {
-        "a fairly long headline": ("bullish", 1, pytest.approx(0.22)),
-        "short": ("Bearish", -1, pytest.approx(0.05)),
-        "another long one here": ("bullish", 1, pytest.approx(0.21)),
-    }
-    rows = scorer.score_rows(df).select("headline", "sentiment_label", "sentiment_score").collect()
-    assert len(rows) == len(heads)
-    assert {(r.headline, r.sentiment_label) for r in rows} == {
-        ("a fairly long headline", 1), ("short", -1), (None, 0), ("another long one here", 1)
-    }
