@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,24 @@ def with_key(df: DataFrame, id_column: str = "doc_id", text_column: str = "text"
         "_copy", F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))))
 
 
+def set_apart(docs: DataFrame, used: Sequence[str]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Pack all columns but ``used`` into one, so that their names cannot clash with any other.
+
+    The function returned brings them back into a result, in their places.  Columns that the
+    result adds stand at its end and take the place of a packed one of the same name.
+    """
+    own = [c for c in docs.columns if c in used]
+    rest = [c for c in docs.columns if c not in used]
+    packed = docs.select(*own, F.struct(*(F.col(f"`{c}`") for c in rest)).alias("rest")) if rest else docs
+
+    def restore(result: DataFrame) -> DataFrame:
+        added = [c for c in result.columns if c not in packed.columns]
+        kept = [c for c in docs.columns if c not in added]
+        return result.select(*(F.col(c) if c in own else F.col("rest").getField(c).alias(c) for c in kept), *added)
+
+    return packed, restore
+
+
 def with_share(rows: DataFrame, *columns: str) -> DataFrame:
     """Add ``_share``, 1 over the number of rows that repeat ``columns``: its sum counts different ones."""
     digest = F.xxhash64(*columns)

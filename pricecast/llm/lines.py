@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricecast.llm.documents import saved, with_key, word_count
+from pricecast.llm.documents import saved, set_apart, with_key, word_count
 
 MIN_WORDS = 50
 BLANKS = " \t\n\x0b\x0c\r"
@@ -53,8 +53,10 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     The earliest occurrence stays: the smaller doc_id (null first), or the earlier line of
     the same document.  Lines compare without blanks at their ends.  A null text stays null
     with 0 lines.  Rows that repeat doc_id and text are one document delivered twice and get
-    the same result.  An empty table gives an empty result; other columns stay as they are.
+    the same result.  An empty table gives an empty result; other columns stay as they are,
+    whatever their names, but for earlier ones named n_lines and n_removed.
     """
+    docs, restore = set_apart(docs, ("doc_id", "text"))
     lines = saved(_lines(docs), "lines")
     windows = saved(_windows(lines, min_words), "windows")
     place = F.struct(*_KEY, F.least("line", "reach").alias("from"), F.greatest("line", "reach").alias("to"))
@@ -75,6 +77,6 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     kept = F.filter(text_lines, lambda x, i: F.col("_mask")[i])
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(text_lines))
     joined = with_key(docs).join(masks.hint("merge"), _KEY, "left")  # masks grow with the corpus
-    return joined.select(
+    return restore(joined.select(
         *(F.when(F.col("_mask").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c) for c in docs.columns),
-        n_lines.alias("n_lines"), F.when(F.col("_mask").isNull(), 0).otherwise(F.size(F.filter("_mask", lambda m: ~m))).alias("n_removed"))
+        n_lines.alias("n_lines"), F.when(F.col("_mask").isNull(), 0).otherwise(F.size(F.filter("_mask", lambda m: ~m))).alias("n_removed")))

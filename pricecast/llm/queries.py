@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.llm import decontamination, language, lines, mixing, near_duplicates, pages, privacy, quality, repeats, token_alignment, warc, whitening
+from pricecast.llm import chat, decontamination, language, lines, mixing, near_duplicates, pages, privacy, quality, repeats, token_alignment, warc, whitening
 from pricecast.llm.documents import SMALLEST, read
 from pricecast.session import scratch_path
 
@@ -26,6 +26,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, privacy.KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Conversations (conv_id, turn, role, text) formatted for training, and digests read back from the result."""
+    return chat.read_back(chat.format_conversations(turns))
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with the place and size of the overlap."""
     found = decontamination.find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
