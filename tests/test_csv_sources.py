@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricecast.plans import stages
 from pricecast.sources import csv_files, load
 from pricecast.sources.feeds import FEEDS, read_news_csv
-from pricecast.sources.prices import read_prices_csv
+from pricecast.sources.prices import read_prices_csv, union_series
 
 
 def test_news_csv_keeps_quoted_commas_and_doubled_quotes(spark, scratch):
@@ -89,6 +89,12 @@ def test_a_run_from_csv_files_gives_the_same_examples_however_they_are_split(spa
     assert rows("csv-1") == rows("csv-5") == rows("tables") != Counter()
 
 
+def test_series_stack_by_column_name(spark):
+    one = spark.createDataFrame([("A.csv", "2019-01-02", 1.5)], "file_name string, date string, high double")
+    other = spark.createDataFrame([(2.5, "B.csv", "2019-01-02"), (2.5, "B.csv", "2019-01-02")], "high double, file_name string, date string")
+    assert sorted(map(tuple, union_series(one, other).collect())) == [("A.csv", "2019-01-02", 1.5), *[("B.csv", "2019-01-02", 2.5)] * 2]
+
+
 def test_header_only_and_all_junk_price_files_give_no_windows(spark, scratch):
     from pricecast.operators import series
 
