@@ -1,9 +1,13 @@
 """Remove passages of whole lines that already occurred earlier in the corpus.
 
 A window is the shortest run of lines from (or up to) a line that holds ``MIN_WORDS`` words.
-All windows are hashed whole and joined to the first position of their content, so none is
-missed.  The windows that start and those that end at a repeated line together
-cover exactly the repeated runs of at least ``MIN_WORDS`` words.  Later runs are deleted.
+Winnowing selects the line with the smallest hash of every window as a fingerprint.  Equal
+windows select equal lines, so every repeated passage holds a fingerprint that stands in two
+places, and most of a corpus drops out when the fingerprints are grouped.
+
+Around the fingerprints left, matches are extended both ways: the windows that selected them
+are compared whole.  Those that start and those that end at a repeated line together cover
+exactly the repeated runs of at least ``MIN_WORDS`` words.  Later runs are deleted.
 
 All steps are DataFrame functions over one short row per line.
 """
@@ -28,23 +32,35 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.repartition(*_KEY).dropDuplicates([*_KEY, "line"])
 
 
-def _windows(lines: DataFrame, min_words: int) -> DataFrame:
+def _windows(lines: DataFrame, min_words: int, *fields: str) -> DataFrame:
     """Two rows per line with words: the windows that start and that end there.
 
-    ``reach`` is the line at the other end, ``pick`` the smallest line hash and ``digest`` the
-    hash of all lines of the window.
+    ``reach`` is the line at the other end and ``pick`` the selected line: the one with the
+    smallest hash, the first of several, with the further ``fields`` of ``lines``.  With
+    fields, ``digest`` is the hash of all lines of the window.
     """
     doc = Window.partitionBy(*_KEY)
     sized = lines.where("words > 0").withColumn("end", F.sum("words").over(doc.orderBy("line"))).withColumn("start", F.col("end") - F.col("words"))
     ahead = doc.orderBy("start").rangeBetween(0, min_words - 1)
     behind = doc.orderBy("end").rangeBetween(-(min_words - 1), 0)
-    window = lambda frame, far, full: F.struct(
-        F.max(far).over(frame).alias("reach") if far == "line" else F.min("line").over(frame).alias("reach"),
-        F.min("hash").over(frame).alias("pick"), F.xxhash64(F.collect_list("hash").over(frame)).alias("digest"), full.alias("full"))
+
+    def window(frame, reach, full):
+        content = [F.xxhash64(F.collect_list("hash").over(frame)).alias("digest")] if fields else []
+        return F.struct(reach("line").over(frame).alias("reach"), F.min(F.struct("hash", "line", *fields)).over(frame).alias("pick"), *content, full.alias("full"))
+
     both = sized.select(*_KEY, "line", F.array(
-        window(ahead, "line", F.max("end").over(ahead) - F.col("start") >= min_words),
-        window(behind, "first", F.col("end") - F.min("start").over(behind) >= min_words)).alias("both"))
-    return both.select(*_KEY, "line", F.explode("both").alias("w")).where("w.full").select(*_KEY, "line", "w.reach", "w.pick", "w.digest")
+        window(ahead, F.max, F.max("end").over(ahead) - F.col("start") >= min_words),
+        window(behind, F.min, F.col("end") - F.min("start").over(behind) >= min_words)).alias("both"))
+    return both.select(*_KEY, "line", F.explode("both").alias("w")).where("w.full").select(*_KEY, "line", "w.*").drop("full")
+
+
+def _shared_fingerprints(lines: DataFrame, min_words: int) -> DataFrame:
+    """The selected lines (document key, line) whose hash is selected in another place too."""
+    selected = _windows(lines, min_words).select(*_KEY, "pick.line", "pick.hash").dropDuplicates([*_KEY, "line"])
+    selected = saved(selected, "fingerprints")
+    place = F.struct(*_KEY, "line")
+    shared = selected.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(F.col("first") != F.col("last"))
+    return saved(selected.join(shared, "hash", "left_semi").select(*_KEY, "line"), "shared")
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -58,7 +74,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     """
     docs, restore = set_apart(docs, ("doc_id", "text"))
     lines = saved(_lines(docs), "lines")
-    windows = saved(_windows(lines, min_words), "windows")
+    shared = _shared_fingerprints(lines, min_words)
+    near = lines.join(shared.select(_KEY).distinct(), _KEY, "left_semi").join(shared.withColumn("shared", F.lit(True)), [*_KEY, "line"], "left")
+    windows = saved(_windows(near, min_words, "shared").where("pick.shared").select(*_KEY, "line", "reach", F.col("pick.hash").alias("pick"), "digest"), "windows")
     place = F.struct(*_KEY, F.least("line", "reach").alias("from"), F.greatest("line", "reach").alias("to"))
     firsts = windows.groupBy("pick", "digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
         F.col("first") != F.col("last")).drop("last")
