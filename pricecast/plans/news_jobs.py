@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricecast.functions.parsing import parse_timestamp, strip_blanks, utc_day
-from pricecast.operators import news
+from pricecast.operators import news, stories
 from pricecast.operators.ordering import global_position
 from pricecast.operators.sentiment import score_distinct
 from pricecast.plans import inputs
@@ -401,3 +401,29 @@ def approx_distinct_headlines(spark: SparkSession, data_dir: str, rsd: float = 0
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("headline", rsd).cast("double").alias("estimate"),
     )
+
+
+def group_reworded_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headlines of both feeds grouped into stories per ticker and UTC day by the words they share."""
+    rows = inputs.feeds(spark, data_dir).where("ticker IS NOT NULL AND headline IS NOT NULL").withColumn("day", utc_day(parse_timestamp("timestamp")))
+    return stories.group_stories(rows.where("day IS NOT NULL").select("feed", "ticker", "day", "headline"))
+
+
+GROUP_REWORDED_STORIES_SQL = "WITH RECURSIVE " + ",".join([FEEDS, STAMPS, TIMED]) + r""",
+texts AS (
+  SELECT ticker, day, headline, count(*) AS n, count(*) FILTER (feed = 'analyst') AS n_analyst,
+         list_distinct(regexp_extract_all(lower(headline), '\p{L}+')) AS words
+  FROM timed WHERE ticker IS NOT NULL AND headline IS NOT NULL AND day IS NOT NULL GROUP BY ALL
+),
+links AS (
+  SELECT a.ticker, a.day, a.headline AS x, b.headline AS y FROM texts a JOIN texts b ON a.ticker = b.ticker AND a.day = b.day
+  WHERE 9 * len(list_intersect(a.words, b.words)) >= 4 * (len(a.words) + len(b.words))
+),
+reached AS (
+  SELECT * FROM links
+  UNION SELECT r.ticker, r.day, r.x, l.y FROM reached r JOIN links l ON l.ticker = r.ticker AND l.day = r.day AND l.x = r.y
+),
+named AS (SELECT ticker, day, x AS headline, min(y) AS story FROM reached GROUP BY ALL)
+SELECT ticker, day, story AS headline, CAST(sum(n) AS BIGINT) AS n_headlines, count(*) AS n_texts,
+       CAST(sum(n_analyst) AS BIGINT) AS n_analyst, CAST(sum(n - n_analyst) AS BIGINT) AS n_partner
+FROM named JOIN texts USING (ticker, day, headline) GROUP BY ticker, day, story"""
