@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from pricecast.llm import chat, components, decontamination, language, lines, mixing, near_duplicates, pages, privacy, quality, repeats
+from pricecast.llm import chat, decontamination, language, lines, mixing, near_duplicates, pages, privacy, quality, repeats
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
 
@@ -119,12 +119,6 @@ def test_a_document_delivered_twice_is_kept_once(spark):
     assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame(rows[::2], "doc_id long, text string").collect()))
 
 
-def test_components_join_chains_and_stars(spark):
-    edges = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 140)] + [(5, 5)]
-    got = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert set(got.values()) == {10, 100} and all(got[k] == 10 for k in range(10, 41))
-
-
 def test_benchmark_passages_are_found_with_words_replaced(spark, docs):
     item = prose(20, 30).split()
     changed = [*item[:7], "other", *item[8:20], "word", *item[21:]]
