@@ -55,3 +55,11 @@ def test_every_month_has_all_features(spark, data_root):
         F.count("*").alias("n"), F.min("n_examples").alias("least"), F.max("n_examples").alias("most")).collect()
     assert all(m["n"] == 52 and m["least"] == m["most"] for m in months)
     assert sum(m["most"] for m in months) == inputs.features(spark, folder).count()
+
+
+def test_a_window_without_any_high_is_left_out_of_the_baseline(spark, scratch):
+    # the second gap is longer than a window, so the last target's window holds only zeros
+    days = [("A.csv", str(dt.date(2019, 1, 1) + dt.timedelta(days=k)), high) for k, high in ((0, 10.0), (31, 12.0), (70, 15.0))]
+    spark.createDataFrame(days, "file_name string, date string, high double").write.parquet(f"{scratch}/price_history.parquet")
+    got = example_jobs.naive_last_high_baseline(spark, scratch).collect()
+    assert [(r["n"], r["mse"], r["r2"]) for r in got] == [(1, 4.0, None)]
