@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pricecast.functions import text
 from pricecast.operators.components import connected_components
@@ -35,17 +36,24 @@ def _similar(both: Column, n_a: Column, n_b: Column) -> Column:
     return 5 * both >= 4 * (n_a + n_b - both)
 
 
-def similar_sets(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes of one ticker and day whose word sets share at least 4/5 of their words."""
-    held = sets.select(*_GROUP, "node", F.explode("words").alias("word"))
-    common = held.groupBy(*_GROUP, "word").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    ranked = held.join(common, [*_GROUP, "word"], "left").groupBy(*_GROUP, "node").agg(
-        F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "word"))).alias("words"))
+def rare_words(sets: DataFrame) -> DataFrame:
+    """The rarest shared words of each set, one a row, of which any similar set has at least one."""
+    # one shuffle by ticker and day serves all counts; a set alone on its day has nothing to be compared with
+    alone = F.count(F.lit(1)).over(Window.partitionBy(*_GROUP)) == 1
+    near = sets.select(*_GROUP, "node", "words", alone.alias("alone")).where("NOT alone")
+    held = near.select(*_GROUP, "node", F.explode("words").alias("word"))
+    ranked = held.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*_GROUP, "word"))).groupBy(*_GROUP, "node").agg(
+        F.array_sort(F.collect_list(F.struct("n", "word"))).alias("words"))
     # a similar set lacks at most a fifth of the words, so it has one of the first fifth and one more
     size = F.size("words")
     rare = F.slice("words", 1, size - F.floor((4 * size + 4) / 5).cast("int") + 1)
     keyed = ranked.select(*_GROUP, "node", F.col("words.word").alias("words"), F.explode(F.filter(rare, lambda w: w["n"] > 1)).alias("rare"))
-    keyed = saved(keyed.select(*_GROUP, "rare.word", "node", "words"), "rare-words")
+    return keyed.select(*_GROUP, "rare.word", "node", "words")
+
+
+def similar_sets(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes of one ticker and day whose word sets share at least 4/5 of their words."""
+    keyed = saved(rare_words(sets), "rare-words")
     a, b = (keyed.select(*_GROUP, "word", F.col("node").alias(side), F.col("words").alias(f"words_{side}")) for side in "ab")
     n_a, n_b = F.size("words_a"), F.size("words_b")
     pairs = a.join(b, [*_GROUP, "word"]).where((F.col("a") < F.col("b")) & (5 * F.least(n_a, n_b) >= 4 * F.greatest(n_a, n_b)))

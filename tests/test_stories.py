@@ -45,3 +45,12 @@ def test_no_link_is_lost(spark):
                 low, high = sorted((story[a], story[b]))
                 story = {t: low if s == high else s for t, s in story.items()}
     assert {t for _, t in _grouped(spark, [("analyst", "A", DAY, t) for t in texts])} == set(story.values())
+
+
+def test_words_are_counted_in_one_shuffle(spark, scratch):
+    news = spark.createDataFrame([("analyst", "A", DAY, "made up words"), ("analyst", "A", DAY, "made up words too")], "feed string, ticker string, day date, headline string")
+    stories.word_sets(news).write.parquet(f"{scratch}/sets")
+    found = stories.rare_words(spark.read.parquet(f"{scratch}/sets"))
+    assert found.count() > 0
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
