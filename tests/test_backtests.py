@@ -68,3 +68,16 @@ def test_a_forecast_stands_once_the_day_is_known(spark, data_root, scratch):
     prices.unionByName(known, allowMissingColumns=True).write.parquet(f"{scratch}/price_history.parquet")
     later = {(r["ticker"], r["start_date"] + 31 * DAY): r["prediction"] for r in model_jobs.predict_next_high(spark, scratch).collect()}
     assert all(later[key] == pytest.approx(value, rel=1e-9) for key, value in forecast.items())
+
+
+def _jobs(spark, run) -> int:
+    """How many Spark jobs ``run`` starts."""
+    last = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=-1)
+    before = last()
+    run()
+    return last() - before
+
+
+def test_a_training_round_is_one_job_for_all_months(spark, features):
+    jobs = [_jobs(spark, lambda: backtest_jobs.backtest(features, rounds=n)) for n in (3, 8)]
+    assert jobs[1] - jobs[0] == 5
