@@ -4,6 +4,8 @@ import contextlib
 import io
 import os
 
+from pricecast.operators import news
+from pricecast.operators.sentiment import term_scorer
 from pricecast.plans import inputs
 
 
@@ -34,3 +36,12 @@ def test_term_scoring_adds_no_shuffle(spark, data_root):
     assert "Exchange hashpartitioning(headline" not in plan
     assert "Python" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_headline_times_are_parsed_after_the_watchlist_filter_only(spark):
+    feeds = spark.createDataFrame([("A", "2020-01-01", "X"), ("B", "not a time", "X"), ("C", "2020-01-01", "Y")], "headline string, timestamp string, ticker string")
+    watchlist = spark.createDataFrame([("X",)], "ticker string")
+    terms = spark.createDataFrame([("beats", 1)], "term string, polarity int")
+    days = news.day_items(news.score_news(feeds, watchlist, term_scorer(terms)), news.NEWS_SLOTS, counts=False)
+    assert [(r["ticker"], [i["headline"] for i in r["items"]]) for r in days.collect()] == [("X", ["A"])]
+    assert not [line for line in _plan(days).splitlines() if "Filter" in line and "RLIKE" in line]
